@@ -19,41 +19,42 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest, drop the rest."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
+def misra_gries(keys: Sequence[str], k: int):
+    """A per-partition Misra-Gries summariser for ``mapInPandas``.
 
-
-def misra_gries(batches: Iterator[pd.DataFrame], keys: Sequence[str], k: int
-                ) -> Iterator[pd.DataFrame]:
-    """Summarise one partition: at most ``k`` keys with under-estimated counts.
-
-    Each Arrow batch is counted at once, then merged into the running summary
-    and cut back to ``k`` counters. Also emits one row with NULL keys carrying
-    the partition's item count.
+    The returned function counts each Arrow batch at once, merges it into the
+    running summary and cuts that back to ``k`` counters (subtracting the
+    (k+1)-th largest count), then emits at most ``k`` keys with under-counted
+    estimates plus one row with NULL keys carrying the partition's item count.
+    It is built as a closure so that it travels to the workers by value.
     """
     keys = list(keys)
-    summary: pd.Series | None = None
-    seen = 0
-    for batch in batches:
-        seen += len(batch)
-        if batch.empty:
-            continue
-        counts = batch.groupby(keys, dropna=False).size()
-        summary = counts if summary is None else summary.add(counts, fill_value=0)
-        summary = _reduce(summary.astype("int64"), k)
-    if summary is not None and len(summary):
-        out = summary.rename("est").reset_index()
-    else:
-        out = pd.DataFrame({**{c: pd.Series(dtype="object") for c in keys},
-                            "est": pd.Series(dtype="int64")})
-    out["items"] = 0
-    total = pd.DataFrame({**{c: [None] for c in keys}, "est": [0], "items": [seen]})
-    yield pd.concat([out, total], ignore_index=True).astype({"est": "int64", "items": "int64"})
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = None
+        seen = 0
+        for batch in batches:
+            seen += len(batch)
+            if batch.empty:
+                continue
+            counts = batch.groupby(keys, dropna=False).size()
+            summary = counts if summary is None else summary.add(counts, fill_value=0)
+            summary = summary.astype("int64")
+            if len(summary) > k:
+                cut = summary.nlargest(k + 1).iloc[-1]
+                summary = summary - cut
+                summary = summary[summary > 0]
+        if summary is not None and len(summary):
+            out = summary.rename("est").reset_index()
+        else:
+            out = pd.DataFrame({**{c: pd.Series(dtype="object") for c in keys},
+                                "est": pd.Series(dtype="int64")})
+        out["items"] = 0
+        total = pd.DataFrame({**{c: [None] for c in keys}, "est": [0], "items": [seen]})
+        yield pd.concat([out, total], ignore_index=True).astype(
+            {"est": "int64", "items": "int64"})
+
+    return summarise
 
 
 def frequent_items(df: DataFrame, keys: Sequence[str], support: float,
@@ -70,7 +71,7 @@ def frequent_items(df: DataFrame, keys: Sequence[str], support: float,
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in fields]
                           + [T.StructField("est", T.LongType()),
                              T.StructField("items", T.LongType())])
-    sketches = df.select(*keys).mapInPandas(lambda it: misra_gries(it, keys, k), schema)
+    sketches = df.select(*keys).mapInPandas(misra_gries(keys, k), schema)
     keyed = F.lit(True)
     for c in keys:
         keyed = keyed & F.col(c).isNotNull()
