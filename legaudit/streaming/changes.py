@@ -99,27 +99,41 @@ def run_change_fold(spark: SparkSession, changes: DataFrame, root: str) -> None:
     query.awaitTermination()
 
 
-def folded_summary(spark: SparkSession, root: str) -> DataFrame | None:
-    """All saved change summaries folded into one, or ``None`` before the first batch."""
+def folded_summary(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
+    """All saved change summaries folded into one, and the last batch folded.
+
+    Before the first batch there is no summary and the batch number is -1.
+    """
     try:
         saved = spark.read.parquet(f"{root}/changesets")
     except AnalysisException:
-        return None
-    return fold_summaries(saved.drop("batch"))
+        return None, -1
+    last = saved.agg(F.max("batch")).first()[0]
+    return fold_summaries(saved.drop("batch")), int(last)
 
 
 def stream_leg_changes_merge(spark: SparkSession, location: str,
                              output: str | None = None,
                              files_per_batch: int | None = None) -> DataFrame:
-    """Apply the change feed, read as a stream, to legs and save the legs table."""
+    """Apply the change feed, read as a stream, to legs and save the legs table.
+
+    Each run saves a new version of the legs table, named by the last batch it
+    includes; a version is written once and never rewritten, so readers of an
+    earlier version are not disturbed.
+    """
     ensure_checkpoint_dir(spark)
     root = output_path(spark, "legs_stream_merge", output, location)
     run_change_fold(spark, read_change_stream(spark, location, files_per_batch), root)
-    legs = load_tables(spark, location).legs
-    summary = folded_summary(spark, root)
-    merged = legs if summary is None else apply_summary(legs, summary)
-    write_table(merged, f"{root}/legs")
-    return read_table(spark, f"{root}/legs", TABLES["legs"]).select(*STREAM_LEGS_COLUMNS)
+    summary, last = folded_summary(spark, root)
+    path = f"{root}/legs/version={last}"
+    try:
+        saved = read_table(spark, path, TABLES["legs"])
+    except AnalysisException:
+        legs = load_tables(spark, location).legs
+        merged = legs if summary is None else apply_summary(legs, summary)
+        write_table(merged, path)
+        saved = read_table(spark, path, TABLES["legs"])
+    return saved.select(*STREAM_LEGS_COLUMNS)
 
 
 STREAM_CHANGE_COUNTS_DAILY_SQL = """
