@@ -115,16 +115,52 @@ def continuity_gaps(
     return paired.withColumn("gap", is_gap(end_label, "next_start_label", "next_id"))
 
 
-def runs_between(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                 breaks_after: str) -> DataFrame:
-    """Number the runs of each entity; a new run starts after a breaking row.
-
-    Adds ``run_no`` (1-based within the entity). Uses a running sum, which is
-    one sort per entity; callers bound the entity (e.g. driver and week).
+def prefix_aggregate(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    value: str,
+    out: str,
+    how: str = "sum",
+    inclusive: bool = True,
+    bucket: Column | None = None,
+) -> DataFrame:
+    """Running sum or maximum of ``value`` along each entity's sequence.
+
+    ``inclusive`` counts the row itself; otherwise only earlier rows (NULL for
+    a maximum with no earlier row, 0 for a sum). With ``bucket`` (a column that
+    does not decrease along ``order_by``) the running value is computed inside
+    each (entity, bucket) and then offset by the total of the entity's earlier
+    buckets, taken from a table of one row per bucket, so a busy entity is
+    spread over many tasks. Rows with a NULL key each form their own sequence.
     """
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    prev_break = F.coalesce(F.lag(F.col(breaks_after).cast("int")).over(w), F.lit(0))
-    return df.withColumn(
-        "run_no",
-        F.sum(prev_break).over(w.rowsBetween(Window.unboundedPreceding, 0)) + 1,
-    )
+    keys, order_by = list(keys), list(order_by)
+    agg = {"sum": F.sum, "max": F.max}[how]
+    keyed = F.lit(True)
+    for k in keys:
+        keyed = keyed & F.col(k).isNotNull()
+    salt = F.xxhash64(*order_by)
+    upper = 0 if inclusive else -1
+    if bucket is None:
+        w = Window.partitionBy(*keys, F.when(~keyed, salt)).orderBy(*order_by)
+        running = agg(value).over(w.rowsBetween(Window.unboundedPreceding, upper))
+        result = df.withColumn(out, running)
+    else:
+        staged = df.withColumn("_bucket", F.when(keyed, bucket).otherwise(salt))
+        w = Window.partitionBy(*keys, "_bucket").orderBy(*order_by)
+        staged = staged.withColumn(
+            "_local", agg(value).over(w.rowsBetween(Window.unboundedPreceding, upper)))
+        totals = staged.where(keyed).groupBy(*keys, "_bucket").agg(agg(value).alias("_total"))
+        wb = Window.partitionBy(*keys).orderBy("_bucket")
+        totals = totals.select(
+            *keys, "_bucket",
+            agg("_total").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+        joined = staged.join(totals, [*keys, "_bucket"], "left")
+        if how == "sum":
+            running = F.coalesce("_before", F.lit(0)) + F.coalesce("_local", F.lit(0))
+        else:
+            running = F.greatest("_before", "_local")
+        result = joined.withColumn(out, running).drop("_bucket", "_local", "_before")
+    if how == "sum":
+        result = result.withColumn(out, F.coalesce(F.col(out), F.lit(0)))
+    return result

@@ -12,12 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legaudit.functions.expressions import is_completed
-from legaudit.operators.changes import (
-    OPS,
-    distinct_changes,
-    merge_changes,
-    quarantine_changes,
-)
+from legaudit.operators.changes import OPS, merge_changes, quarantine_changes
 from legaudit.plans.weekly import (
     DEFAULT_AS_OF,
     actionable,

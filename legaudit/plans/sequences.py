@@ -7,12 +7,17 @@ with day buckets, so an entity with very many legs is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legaudit.functions.expressions import PLACEHOLDER, is_completed
 from legaudit.operators.enrich import city_labels, join_city
-from legaudit.operators.sequence import continuity_gaps, day_bucket, next_in_sequence
+from legaudit.operators.sequence import (
+    continuity_gaps,
+    day_bucket,
+    next_in_sequence,
+    prefix_aggregate,
+)
 from legaudit.sources.tables import load_tables
 
 #: A rest this long or longer between legs starts a new duty period.
@@ -99,16 +104,19 @@ def driver_duty_periods(spark: SparkSession, location: str,
     A leg opens a new period when it starts ``break_hours`` or more after the
     latest end of all the driver's earlier legs (the latest end within the
     period is the same value, since earlier periods ended before that rest).
+    Both running values are computed per driver and day, then carried across
+    days, so a driver with very many legs is not one task.
     """
     legs = load_tables(spark, location).legs
     done = legs.where(is_completed() & _real_driver() & F.col("end_ts").isNotNull())
-    w = Window.partitionBy("driver_id").orderBy(*_SEQ)
-    latest = F.max("end_ts").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opens = latest.isNull() | (
-        F.col("start_ts") >= latest + F.make_dt_interval(F.lit(0), F.lit(break_hours)))
-    marked = done.withColumn("_opens", opens.cast("int"))
-    marked = marked.withColumn(
-        "_period", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    bucket = day_bucket("start_ts")
+    marked = prefix_aggregate(done, ["driver_id"], _SEQ, "end_ts", "_latest", how="max",
+                              inclusive=False, bucket=bucket)
+    rest = F.make_dt_interval(F.lit(0), F.lit(break_hours))
+    opens = F.col("_latest").isNull() | (F.col("start_ts") >= F.col("_latest") + rest)
+    marked = marked.withColumn("_opens", opens.cast("long"))
+    marked = prefix_aggregate(marked, ["driver_id"], _SEQ, "_opens", "_period", how="sum",
+                              inclusive=True, bucket=bucket)
     return (marked.groupBy("driver_id", "_period")
             .agg(F.min(F.struct(*_SEQ)).alias("_first"),
                  F.max("end_ts").alias("period_end"),

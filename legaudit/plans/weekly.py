@@ -38,7 +38,7 @@ from legaudit.operators.enrich import (
 )
 from legaudit.operators.ordering import number_rows
 from legaudit.operators.scope import filter_drivers, filter_period, filter_status
-from legaudit.operators.sequence import day_bucket, is_gap, next_in_sequence
+from legaudit.operators.sequence import day_bucket, is_gap, next_in_sequence, prefix_aggregate
 from legaudit.schema import DETAIL_COLUMNS, SUMMARY_COLUMNS
 from legaudit.sources.tables import FleetTables, load_tables
 
@@ -207,11 +207,11 @@ def continuous_runs(spark: SparkSession, location: str,
                     as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Each driver's unbroken chains of in-scope legs between missing trips."""
     annotated = (annotate_week(load_tables(spark, location), as_of)
-                 .where(F.col("driver_id").isNotNull()))
-    w = Window.partitionBy("driver_id", "week_start").orderBy("start_ts", "leg_id")
-    starts = F.coalesce(F.lag(F.col("is_gap").cast("int")).over(w), F.lit(0))
-    runs = annotated.withColumn(
-        "run_no", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+                 .where(F.col("driver_id").isNotNull())
+                 .withColumn("_gap", F.col("is_gap").cast("long")))
+    runs = prefix_aggregate(annotated, ["driver_id", "week_start"], ["start_ts", "leg_id"],
+                            "_gap", "run_no", how="sum", inclusive=False,
+                            bucket=day_bucket("start_ts"))
     first = F.min(F.struct("start_ts", "leg_id"))
     last = F.max(F.struct("start_ts", "leg_id", "is_gap"))
     return (runs.groupBy("driver_id", "week_start", "run_no")
