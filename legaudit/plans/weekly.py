@@ -65,11 +65,14 @@ def annotate(
     branches: Iterable[str] = DEFAULT_BRANCHES,
     status: str = COMPLETED,
     drivers: Iterable[str] | None = None,
+    per_week: bool = True,
 ) -> DataFrame:
     """In-scope legs with their labels, next in-scope leg and gap markers.
 
-    ``week`` limits the audit to those days; ``None`` audits every week at
-    once, pairing legs only within their own week. All leg columns are kept,
+    ``week`` limits the audit to those days (any span of whole days); ``None``
+    audits the whole history. With ``per_week`` legs pair only within their
+    own Sunday-to-Saturday week, as each weekly run sees them; without it a
+    driver's legs pair across the whole span. All leg columns are kept,
     plus ``week_start``, ``branch``, ``start_city``, ``end_city``, the order
     columns, ``next_leg_id``, ``next_order_id``, ``is_gap``,
     ``missing_order``, ``missing_start`` and ``missing_end``.
@@ -86,7 +89,7 @@ def annotate(
     legs = join_orders(legs, tables.freight_orders, ORDER_COLUMNS)
     paired = next_in_sequence(
         legs,
-        keys=["driver_id", "week_start"],
+        keys=["driver_id", "week_start"] if per_week else ["driver_id"],
         order_by=["start_ts", "leg_id"],
         carry={
             "next_leg_id": "leg_id",

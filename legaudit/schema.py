@@ -126,3 +126,8 @@ SUMMARY_COLUMNS = [
     "row_no", "branch", "fleet_manager", "tractor_id", "driver_id", "order_number",
     "missing_order", "start_date", "missing_start", "missing_end", "miles", "leg_id",
 ]
+
+
+def r_style_header(header: str) -> str:
+    """A header as R's ``data.frame`` names it: every space or symbol becomes a dot."""
+    return "".join(ch if ch.isalnum() or ch in "._" else "." for ch in header)

@@ -24,11 +24,16 @@ def apply_settings(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "legaudit") -> SparkSession:
-    """A session for local runs and tests; clusters bring their own."""
+                  app_name: str = "legaudit", driver_memory: str = "8g") -> SparkSession:
+    """A session for local runs and tests; clusters bring their own.
+
+    In local mode the driver JVM runs every task, so its heap is the memory
+    that matters.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for key, value in SQL_SETTINGS.items():

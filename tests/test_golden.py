@@ -17,7 +17,7 @@ from legaudit.functions.expressions import (
     reporting_week,
     weekday_name,
 )
-from legaudit.plans.weekly import annotate_week, detail_report, flagged, summary_report
+from legaudit.plans.weekly import annotate, annotate_week, detail_report, flagged, summary_report
 
 AS_OF = dt.date(2024, 1, 17)
 
@@ -128,3 +128,21 @@ def test_order_of_input_changes_nothing(spark, golden):
     again = summary_report(annotate_week(shuffled, AS_OF), tables)
     assert again.orderBy("row_no").collect() == \
         summary_report(annotated, tables).orderBy("row_no").collect()
+
+
+def test_longer_span_pairs_across_weeks(spark):
+    tables = golden_tables(spark)
+    span = annotate(tables, (dt.date(2024, 1, 14), dt.date(2024, 1, 27)), per_week=False)
+    row = span.where("leg_id = 3").first()
+    # Leg 3 ends in Bath and leg 4 starts in Cary the next Sunday.
+    assert row["next_leg_id"] == 4 and row["is_gap"] and row["missing_order"] == 104
+    weekly_only = annotate(tables, (dt.date(2024, 1, 14), dt.date(2024, 1, 27)))
+    assert weekly_only.where("leg_id = 3").first()["next_leg_id"] is None
+
+
+def test_report_headers(spark):
+    from legaudit.sources.report_io import report_headers
+
+    df = spark.createDataFrame([(1, "x")], "leg_id long, pickup_date string")
+    assert report_headers(df).columns == ["Leg Number", "P/U Date"]
+    assert report_headers(df, "r").columns == ["Leg.Number", "P.U.Date"]
