@@ -287,7 +287,9 @@ def driver_gap_check(spark: SparkSession, location: str,
     if drivers is None:
         drivers = top_drivers(tables, as_of)
     annotated = annotate_week(tables, as_of, drivers=list(drivers))
-    return summary_report(annotated, tables).drop("row_no")
+    return summary_report(annotated, tables).select(
+        "leg_id", "branch", "driver_id", "order_number", "missing_order", "missing_start",
+        "missing_end", "miles")
 
 
 def weekly_gap_detail_sorted(spark: SparkSession, location: str,

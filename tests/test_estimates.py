@@ -126,7 +126,7 @@ def test_driver_check_equals_summary_rows_of_those_drivers(spark, sf01):
     drivers = weekly.top_drivers(load_tables(spark, sf01), weekly.DEFAULT_AS_OF)
     assert len(drivers) == 3 and "UNKNOWN" not in drivers
     want = (weekly.weekly_gap_summary(spark, sf01).where(F.col("driver_id").isin(drivers))
-            .drop("row_no"))
+            .select(*got.columns))
     assert sorted(got.collect()) == sorted(want.collect())
 
 
