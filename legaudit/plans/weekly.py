@@ -86,7 +86,14 @@ def annotate(
     labels = city_labels(tables.cities)
     legs = join_city(legs, labels, "start_city_id", "start_city")
     legs = join_city(legs, labels, "end_city_id", "end_city")
-    legs = join_orders(legs, tables.freight_orders, ORDER_COLUMNS)
+    orders = tables.freight_orders
+    if week is not None:
+        # A run needs only the orders its legs carry: narrowing the order table
+        # by the (few) order ids of the period's legs keeps a daily run from
+        # deduplicating and shuffling the whole order history.
+        ids = legs.select(F.col("order_id").alias("_oid")).where(F.col("_oid").isNotNull())
+        orders = orders.join(ids.distinct(), orders["order_number"] == F.col("_oid"), "left_semi")
+    legs = join_orders(legs, orders, ORDER_COLUMNS)
     paired = next_in_sequence(
         legs,
         keys=["driver_id", "week_start"] if per_week else ["driver_id"],
