@@ -28,8 +28,10 @@ from legaudit.sources.tables import FleetTables, load_tables
 def load_fleet_tables(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Read the seven extracts with declared types, save them typed, profile them.
 
-    Returns per table its row count (repeats included) and the number of
-    distinct non-NULL values of its first column, from the saved copies.
+    Each saved table is also registered as a temporary view under its own name,
+    so later SQL in the session reads the typed copy. Returns per table its row
+    count (repeats included) and the number of distinct non-NULL values of its
+    first column, from the saved copies.
     """
     root = output_path(spark, "typed", output, location)
     tables = load_tables(spark, location)
@@ -37,6 +39,7 @@ def load_fleet_tables(spark: SparkSession, location: str, output: str | None = N
     for name, df in tables.items():
         write_table(df, f"{root}/{name}")
         saved = read_table(spark, f"{root}/{name}", TABLES[name])
+        saved.createOrReplaceTempView(name)
         key = TABLES[name].fields[0].name
         parts.append(saved.agg(F.lit(name).alias("table_name"),
                                F.count(F.lit(1)).alias("rows"),
