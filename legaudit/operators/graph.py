@@ -1,7 +1,7 @@
 """Graph algorithms as iterated DataFrame joins and aggregations.
 
 Each round is a distributed join plus a group-by; only a count of what changed
-returns to the driver to decide whether another round is needed. Each round's
+returns to the Spark driver to decide whether another round is needed. Each round's
 result is saved with a reliable checkpoint in the shared checkpoint folder, so
 a round is computed once, the plan does not grow with the rounds, and a lost
 executor never sends the job back to the first round.

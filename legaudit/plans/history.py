@@ -8,7 +8,7 @@ driver, week and day), and the reports below aggregate it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legaudit.functions.expressions import match_key
@@ -32,7 +32,7 @@ def weekly_gaps(tables: FleetTables) -> DataFrame:
     return annotate(tables, None)
 
 
-def _flag(c) -> DataFrame:
+def _flag(c: Column) -> Column:
     return F.sum(F.when(c, 1).otherwise(0)).cast("long")
 
 

@@ -27,7 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "legaudit", driver_memory: str = "4g") -> SparkSession:
     """A session for local runs and tests; clusters bring their own.
 
-    In local mode the driver JVM runs every task, so its heap is the memory
+    In local mode the Spark driver JVM runs every task, so its heap is the memory
     that matters.
     """
     builder = (
