@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from legaudit.functions.expressions import match_key, week_start_of
 from legaudit.operators.enrich import city_labels, join_city, join_tractor_branch
 from legaudit.operators.sketches import attach_scalar
-from legaudit.plans.weekly import DEFAULT_AS_OF, annotate, annotate_week, summary_report
+from legaudit.plans.weekly import DEFAULT_AS_OF, annotate, annotate_week, summary_rows
 from legaudit.sources.tables import FleetTables, load_tables
 
 #: Mean Earth radius in miles, for great-circle distances.
@@ -81,7 +81,7 @@ def lane_miles_estimates(spark: SparkSession, location: str,
     tables = load_tables(spark, location)
     coords = label_coordinates(tables.cities)
     model = fit_lane_model(tables.lanes, coords)
-    summary = summary_report(annotate_week(tables, as_of), tables)
+    summary = summary_rows(annotate_week(tables, as_of), tables)
     unpriced = (summary.where(F.col("miles").isNull())
                 .select(F.col("missing_start").alias("origin"),
                         F.col("missing_end").alias("destination")).distinct())

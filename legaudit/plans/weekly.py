@@ -128,13 +128,18 @@ def annotate_week(tables: FleetTables, as_of: dt.date | str = DEFAULT_AS_OF,
     return annotate(tables, reporting_week(_as_date(as_of)), **scope)
 
 
-def summary_report(annotated: DataFrame, tables: FleetTables) -> DataFrame:
-    """One numbered row per actionable gap with manager and lane miles, in report order."""
+def summary_rows(annotated: DataFrame, tables: FleetTables) -> DataFrame:
+    """The actionable gaps with manager, start text and lane miles, not yet numbered."""
     rows = annotated.where(actionable())
     rows = join_fleet_manager(rows, tables.drivers)
     rows = join_lane_miles(rows, tables.lanes, "missing_start", "missing_end")
-    rows = rows.withColumn("start_date", format_minute("start_ts"))
-    rows = number_rows(rows, ["branch", "driver_id", "start_ts", "leg_id"])
+    return rows.withColumn("start_date", format_minute("start_ts"))
+
+
+def summary_report(annotated: DataFrame, tables: FleetTables) -> DataFrame:
+    """One numbered row per actionable gap with manager and lane miles, in report order."""
+    rows = number_rows(summary_rows(annotated, tables),
+                       ["branch", "driver_id", "start_ts", "leg_id"])
     return rows.select(*SUMMARY_COLUMNS)
 
 
