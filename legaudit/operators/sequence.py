@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legaudit.functions.expressions import match_key
+from legaudit.session import ensure_checkpoint_dir
 
 
 def day_bucket(ts: str) -> Column:
@@ -31,12 +32,31 @@ def day_bucket(ts: str) -> Column:
     return F.datediff(F.to_date(F.col(ts)), F.lit("1970-01-01").cast("date")).cast("long")
 
 
+def range_buckets(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+                  partitions: int | None = None) -> tuple[DataFrame, Column]:
+    """Split every entity's sequence into contiguous ranges of about equal size.
+
+    The rows are range-partitioned on (entity, order); the partition index then
+    serves as a bucket that never decreases along an entity's order. Unlike a
+    day bucket this also splits one entity's rows that share a single time,
+    since the unique last ordering column is part of the range key. The ranged
+    rows are saved with a reliable checkpoint, so every later use sees the same
+    ranges (range bounds come from a sample and could differ if recomputed);
+    this costs a sampling pass, one more shuffle and one write.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys, *order_by)
+    ranged = ranged.withColumn("_range", F.spark_partition_id().cast("long"))
+    ensure_checkpoint_dir(df.sparkSession)
+    return ranged.checkpoint(), F.col("_range")
+
+
 def next_in_sequence(
     df: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
     carry: Mapping[str, str],
-    bucket: Column | None = None,
+    bucket: Column | str | None = None,
 ) -> DataFrame:
     """Attach values of each row's successor within its entity.
 
@@ -45,9 +65,13 @@ def next_in_sequence(
     ``carry`` maps an output column to the column taken from the successor;
     all are NULL on the entity's last row. ``bucket``, if given, must not
     decrease along ``order_by`` (the day of the first ordering column, say);
-    it only spreads the work and never changes the result.
+    it only spreads the work and never changes the result. ``"range"`` uses
+    :func:`range_buckets`, which bounds every bucket whatever the data.
     """
     keys, order_by = list(keys), list(order_by)
+    if isinstance(bucket, str) and bucket == "range":
+        df, bucket = range_buckets(df, keys, order_by)
+        return next_in_sequence(df, keys, order_by, carry, bucket).drop("_range")
     cols = list(dict.fromkeys(carry.values()))
     keyed = F.lit(True)
     for k in keys:
@@ -123,7 +147,7 @@ def prefix_aggregate(
     out: str,
     how: str = "sum",
     inclusive: bool = True,
-    bucket: Column | None = None,
+    bucket: Column | str | None = None,
 ) -> DataFrame:
     """Running sum or maximum of ``value`` along each entity's sequence.
 
@@ -132,9 +156,14 @@ def prefix_aggregate(
     does not decrease along ``order_by``) the running value is computed inside
     each (entity, bucket) and then offset by the total of the entity's earlier
     buckets, taken from a table of one row per bucket, so a busy entity is
-    spread over many tasks. Rows with a NULL key each form their own sequence.
+    spread over many tasks; ``"range"`` uses :func:`range_buckets`. Rows with
+    a NULL key each form their own sequence.
     """
     keys, order_by = list(keys), list(order_by)
+    if isinstance(bucket, str) and bucket == "range":
+        df, bucket = range_buckets(df, keys, order_by)
+        return prefix_aggregate(df, keys, order_by, value, out, how, inclusive,
+                                bucket).drop("_range")
     agg = {"sum": F.sum, "max": F.max}[how]
     keyed = F.lit(True)
     for k in keys:

@@ -7,8 +7,9 @@ leg ends in one city and the driver's next leg starts in another, an empty
 trip is missing. The order of the next leg is the one to fix.
 
 ``annotate`` computes this for one week or for every week at once (each leg
-paired only within its own week), partitioned by driver, week and day so that
-a placeholder driver holding many legs does not serialise the job.
+paired only within its own week). A placeholder driver may hold a large share
+of a week's legs, so the look-ahead never gives one driver-week to one task:
+it is partitioned by driver, week and day.
 """
 
 from __future__ import annotations
@@ -66,17 +67,21 @@ def annotate(
     status: str = COMPLETED,
     drivers: Iterable[str] | None = None,
     per_week: bool = True,
+    split: str | None = None,
 ) -> DataFrame:
     """In-scope legs with their labels, next in-scope leg and gap markers.
 
     ``week`` limits the audit to those days (any span of whole days); ``None``
     audits the whole history. With ``per_week`` legs pair only within their
     own Sunday-to-Saturday week, as each weekly run sees them; without it a
-    driver's legs pair across the whole span. All leg columns are kept,
-    plus ``week_start``, ``branch``, ``start_city``, ``end_city``, the order
+    driver's legs pair across the whole span. ``split`` chooses how each
+    driver's sequence is spread over tasks: ``"day"`` buckets (the default) or
+    ``"range"``, balanced ranges that also split many legs at one time, at the
+    cost of a checkpoint. All leg columns are kept, plus ``week_start``, ``branch``, ``start_city``, ``end_city``, the order
     columns, ``next_leg_id``, ``next_order_id``, ``is_gap``,
     ``missing_order``, ``missing_start`` and ``missing_end``.
     """
+    mode = split or "day"
     legs = tables.legs
     if week is not None:
         legs = filter_period(legs, week[0], week[1])
@@ -104,7 +109,7 @@ def annotate(
             "next_order_number": "order_number",
             "next_order_id": "order_id",
         },
-        bucket=day_bucket("start_ts"),
+        bucket="range" if mode == "range" else day_bucket("start_ts"),
     )
     gap = F.col("is_gap")
     return (

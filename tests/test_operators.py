@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from legaudit.operators.graph import connected_components, shortest_paths
 from legaudit.operators.ordering import number_rows
-from legaudit.operators.sequence import day_bucket, next_in_sequence
+from legaudit.operators.sequence import day_bucket, next_in_sequence, prefix_aggregate
 from legaudit.operators.sketches import frequent_items
 from legaudit.sources.report_io import read_table, write_table
 from legaudit.sources.tables import read_table as read_extract
@@ -40,19 +40,36 @@ def _brute_next(rows):
     return out
 
 
-@pytest.mark.parametrize("bucketed", [False, True])
+@pytest.mark.parametrize("bucketed", ["none", "day", "range"])
 def test_next_in_sequence_matches_brute_force(spark, bucketed):
     rows = _sequence_rows(7)
     df = spark.createDataFrame(rows, "leg long, key string, ts timestamp_ntz, val int")
+    bucket = {"none": None, "day": day_bucket("ts"), "range": "range"}[bucketed]
     got = next_in_sequence(df.repartition(5), ["key"], ["ts", "leg"],
-                           {"next_leg": "leg", "next_val": "val"},
-                           bucket=day_bucket("ts") if bucketed else None)
+                           {"next_leg": "leg", "next_val": "val"}, bucket=bucket)
     got = {r["leg"]: (r["next_leg"], r["next_val"]) for r in got.collect()}
     want = {leg: (None, None) if nxt is None else (nxt[1], nxt[2])
             for leg, nxt in _brute_next(rows).items()}
     assert got == want
 
 
+@pytest.mark.parametrize("bucketed", ["none", "day", "range"])
+def test_prefix_aggregates_match_brute_force(spark, bucketed):
+    rows = _sequence_rows(13)
+    df = spark.createDataFrame(rows, "leg long, key string, ts timestamp_ntz, val int")
+    bucket = {"none": None, "day": day_bucket("ts"), "range": "range"}[bucketed]
+    summed = prefix_aggregate(df, ["key"], ["ts", "leg"], "val", "run_sum", "sum", True, bucket)
+    peaked = prefix_aggregate(summed, ["key"], ["ts", "leg"], "val", "run_max", "max", False,
+                              bucket)
+    got = {r["leg"]: (r["run_sum"], r["run_max"]) for r in peaked.collect()}
+    for leg_id, key, ts, val in rows:
+        earlier = [v for l, k, t, v in rows
+                   if key is not None and k == key and (t, l) < (ts, leg_id)]
+        want_sum = val + sum(earlier)
+        want_max = max(earlier) if earlier else None
+        assert got[leg_id] == (want_sum, want_max)
+
+
 def test_number_rows_is_a_total_order(spark):
     rnd = random.Random(3)
     rows = [(i, rnd.choice(["b", "a", "c", None]), rnd.randint(0, 5)) for i in range(500)]

@@ -23,8 +23,9 @@ def summary_plan(spark, sf001):
     return _explain(weekly.weekly_gap_summary(spark, sf001))
 
 
-def test_both_date_bounds_reach_the_legs_scan(summary_plan):
-    pushed = [line for line in summary_plan.splitlines() if "PushedFilters" in line
+def test_both_date_bounds_reach_the_legs_scan(spark, sf001):
+    text = _explain(weekly.annotated_legs(spark, sf001))
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line
               and "start_ts" in line]
     assert pushed
     assert any("GreaterThanOrEqual(start_ts" in p and "LessThan(start_ts" in p for p in pushed)
