@@ -190,3 +190,17 @@ def test_empty_result_replaces_previous_one(spark, tmp_path, sf001):
     write_table(legs, path)
     write_table(legs.limit(0), path)
     assert read_table(spark, path).count() == 0
+
+
+def test_range_split_audit_equals_day_split(spark, odd):
+    import datetime as dt
+
+    from legaudit.plans.weekly import annotate
+    from legaudit.sources.tables import load_tables
+
+    tables = load_tables(spark, odd)
+    span = (dt.date(2025, 1, 5), dt.date(2025, 2, 1))
+    cols = ["leg_id", "next_leg_id", "is_gap", "missing_order", "missing_start", "missing_end"]
+    by_range = annotate(tables, span, split="range").select(*cols).collect()
+    by_day = annotate(tables, span, split="day").select(*cols).collect()
+    assert sorted(by_range) == sorted(by_day)
