@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from legaudit.functions.expressions import match_key
 from legaudit.operators.enrich import dedup_orders, join_lane_miles, lane_lookup
-from legaudit.operators.sketches import frequent_items
+from legaudit.operators.sketches import attach_scalar, frequent_items
 from legaudit.plans.weekly import actionable, annotate, annotated_sql
 from legaudit.sources.tables import FleetTables, load_tables
 
@@ -129,13 +129,16 @@ def driver_in_sample(driver: str = "driver_id", fraction: float = SAMPLE_FRACTIO
 
 
 def heavy_drivers(legs: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """Drivers holding more than ``share`` of all legs, found with a bounded sketch.
+    """Drivers holding more than ``share`` of all legs.
 
-    At most ``1 / share`` drivers qualify, so the result is small by construction.
+    One partially aggregated count per driver; at most ``1 / share`` drivers
+    qualify, so the result is small by construction and safe to broadcast.
     """
-    keyed = legs.where(F.col("driver_id").isNotNull()).select("driver_id")
-    return frequent_items(keyed, ["driver_id"], support=share, error=share / 4).select(
-        "driver_id", F.lit(True).alias("_heavy"))
+    keyed = legs.where(F.col("driver_id").isNotNull())
+    per = keyed.groupBy("driver_id").agg(F.count(F.lit(1)).alias("_n"))
+    total = keyed.agg(F.count(F.lit(1)).alias("_all"))
+    return (attach_scalar(per, total).where(F.col("_n") > F.lit(share) * F.col("_all"))
+            .select("driver_id", F.lit(True).alias("_heavy")))
 
 
 def sampled_gap_rate(spark: SparkSession, location: str,
