@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legaudit.functions.expressions import is_completed
+from legaudit.functions.expressions import day_bounds, is_completed, reporting_week
 from legaudit.operators.changes import OPS, merge_changes, quarantine_changes
 from legaudit.plans.weekly import (
     DEFAULT_AS_OF,
@@ -25,6 +25,10 @@ from legaudit.sources.report_io import output_path, read_table, write_table
 from legaudit.sources.tables import FleetTables, load_tables
 
 
+def _as_date(value: dt.date | str) -> dt.date:
+    return dt.date.fromisoformat(value) if isinstance(value, str) else value
+
+
 def load_fleet_tables(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Read the seven extracts with declared types, save them typed, profile them.
 
@@ -72,9 +76,25 @@ def dedup_leg_changes(spark: SparkSession, location: str) -> DataFrame:
                  F.count(F.lit(1)).cast("int").alias("deliveries")))
 
 
-def merged_tables(tables: FleetTables) -> FleetTables:
-    """The extracts with legs replaced by legs after the change feed."""
-    return tables.replace(legs=merge_changes(tables.legs, tables.leg_changes))
+def merged_tables(tables: FleetTables, week: tuple[dt.date, dt.date] | None = None
+                  ) -> FleetTables:
+    """The extracts with legs replaced by legs after the change feed.
+
+    With ``week``, only the legs an audit of that period can see are merged:
+    legs stored in the period and legs the feed touches (which may move into
+    it). Every other leg is unchanged and outside the period, so the audit is
+    the same as on fully merged legs, without merging the whole history.
+    """
+    legs = tables.legs
+    if week is not None:
+        lo, hi = day_bounds(*week)
+        touched = (tables.leg_changes.select(F.col("leg_id").alias("_touched")).distinct()
+                   .withColumn("_hit", F.lit(True)))
+        legs = (legs.join(touched, legs["leg_id"] == touched["_touched"], "left")
+                .where(((F.col("start_ts") >= lo) & (F.col("start_ts") < hi))
+                       | F.col("_hit").isNotNull())
+                .drop("_touched", "_hit"))
+    return tables.replace(legs=merge_changes(legs, tables.leg_changes))
 
 
 def merge_leg_changes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -117,7 +137,7 @@ def validate_legs(spark: SparkSession, location: str, output: str | None = None)
 def current_gap_summary(spark: SparkSession, location: str,
                         as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """The weekly summary on legs after the change feed: the gaps still open."""
-    tables = merged_tables(load_tables(spark, location))
+    tables = merged_tables(load_tables(spark, location), reporting_week(_as_date(as_of)))
     summary = summary_report(annotate_week(tables, as_of), tables)
     return summary.select("row_no", "leg_id", "branch", "driver_id", "order_number",
                           "missing_order", "missing_start", "missing_end", "miles")
@@ -129,7 +149,8 @@ def gap_repair_status(spark: SparkSession, location: str,
     tables = load_tables(spark, location)
     cols = ["leg_id", "next_leg_id", "missing_start", "missing_end"]
     before = annotate_week(tables, as_of).where("is_gap").select(*cols)
-    after = annotate_week(merged_tables(tables), as_of).where("is_gap").select(*cols)
+    week = reporting_week(_as_date(as_of))
+    after = annotate_week(merged_tables(tables, week), as_of).where("is_gap").select(*cols)
     b = before.select("leg_id", "next_leg_id", F.lit(True).alias("_b"),
                       F.col("missing_start").alias("_bs"), F.col("missing_end").alias("_be"))
     a = after.select("leg_id", "next_leg_id", F.lit(True).alias("_a"),

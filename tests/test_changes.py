@@ -106,3 +106,17 @@ def test_stream_merge_resumes_and_matches_batch(spark, sf001, tmp_path):
                           read_table(spark, sf001, "leg_changes")).select(*STREAM_LEGS_COLUMNS)
     assert sorted(final.collect()) == sorted(batch.collect())
     assert sorted(again.collect()) == sorted(batch.collect())
+
+
+@pytest.mark.parametrize("as_of", ["2025-01-08", "2025-03-26"])
+def test_period_merge_audits_like_the_full_merge(spark, odd, as_of):
+    from legaudit.functions.expressions import reporting_week
+    from legaudit.plans.changes import merged_tables
+    from legaudit.plans.weekly import annotate_week
+    from legaudit.sources.tables import load_tables
+
+    tables = load_tables(spark, odd)
+    cols = ["leg_id", "next_leg_id", "is_gap", "missing_order", "missing_start", "missing_end"]
+    narrow = annotate_week(merged_tables(tables, reporting_week(as_of)), as_of).select(*cols)
+    full = annotate_week(merged_tables(tables), as_of).select(*cols)
+    assert sorted(narrow.collect()) == sorted(full.collect())
