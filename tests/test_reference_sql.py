@@ -25,7 +25,6 @@ def _pairs():
                 query = attr[:-4].lower()
                 if callable(getattr(mod, query, None)):
                     found.append((name, query))
-    stream = importlib.import_module("legaudit.streaming.changes")
     found.append(("streaming", "stream_change_counts_daily"))
     return found
 
@@ -47,3 +46,11 @@ def test_query_matches_reference_sql(spark, data_root, tmp_path, sample, module,
     if "output" in func.__code__.co_varnames:
         kwargs["output"] = str(tmp_path / "out")
     same_rows(func(spark, location, **kwargs), location, sql)
+
+
+@pytest.mark.parametrize("query", ["annotated_legs", "weekly_gap_summary", "weekly_gap_detail",
+                                   "weekly_gaps_by_branch"])
+def test_flagship_queries_match_on_the_larger_sample(spark, sf01, query):
+    module = "history" if query == "weekly_gaps_by_branch" else "weekly"
+    func, sql = _load(module, query)
+    same_rows(func(spark, sf01), sf01, sql)
