@@ -77,9 +77,10 @@ def annotate(
     driver's legs pair across the whole span. ``split`` chooses how each
     driver's sequence is spread over tasks: ``"day"`` buckets (the default) or
     ``"range"``, balanced ranges that also split many legs at one time, at the
-    cost of a checkpoint. All leg columns are kept, plus ``week_start``, ``branch``, ``start_city``, ``end_city``, the order
-    columns, ``next_leg_id``, ``next_order_id``, ``is_gap``,
-    ``missing_order``, ``missing_start`` and ``missing_end``.
+    cost of a checkpoint. All leg columns are kept, plus ``week_start``,
+    ``branch``, ``start_city``, ``end_city``, the order columns,
+    ``next_leg_id``, ``next_order_id``, ``is_gap``, ``missing_order``,
+    ``missing_start`` and ``missing_end``.
     """
     mode = split or "day"
     legs = tables.legs
