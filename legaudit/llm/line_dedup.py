@@ -27,9 +27,13 @@ def lines_of(text: Column) -> Column:
 
 def line_key(line: Column) -> Column:
     """The line without white space at both ends, A-Z in lower case."""
-    bare = F.trim(line, F.lit(WHITE))
-    ascii_only = F.octet_length(bare) == F.char_length(bare)
-    return F.when(ascii_only, F.lower(bare)).otherwise(F.translate(bare, _UPPER, _LOWER))
+    return ascii_lower(F.trim(line, F.lit(WHITE)))
+
+
+def ascii_lower(text: Column) -> Column:
+    """A-Z in lower case, other letters as they are."""
+    ascii_only = F.octet_length(text) == F.char_length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
 
 
 def dropped_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

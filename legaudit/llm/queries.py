@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legaudit.llm import (byte_pairs, decontamination, line_dedup, near_duplicates, token_counts,
-                          toxicity)
+from legaudit.llm import (byte_pairs, decontamination, line_dedup, near_duplicates, passages,
+                          token_counts, toxicity, vectors)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -75,3 +75,13 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     ids = byte_pairs.encode(F.col("text"), byte_pairs.read_ranks())
     return token_counts.length_histogram(_read(spark, folder, "documents"),
                                          byte_pairs.token_count(ids))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Long passages that documents share, with the copies that can be removed."""
+    return passages.repeated_passages(_read(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings that point the same way within a label."""
+    return vectors.near_vectors(_read(spark, folder, "embeddings"))
