@@ -170,8 +170,10 @@ def _search(docs: DataFrame, items: list[Item], item_type: pa.DataType) -> DataF
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(at, 1000) for at in range(0, len(whole), 1000)):
-                vectors = np.stack([space[found].sum(axis=0) for found in
-                                    batch.column("terms").to_pylist()])
+                terms = batch.column("terms")
+                starts = terms.offsets.to_numpy()
+                flat = terms.values.to_numpy()[starts[0]:starts[-1]]
+                vectors = np.add.reduceat(space[flat], starts[:-1] - starts[0])
                 near = np.nonzero(_unit(vectors) @ wanted >= MIN_COSINE)
                 found = []
                 for row, k in zip(*near):
