@@ -27,9 +27,11 @@ from pyspark.sql.types import BinaryType
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Runs of text remembered at a time in one task; beyond it the memory starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 #: Bytes of the words whose merges are folded together.
 FOLDED = 60_000
+#: Texts whose new words are taken together.
+TEXTS = 500
 _NONE = np.int32(2**31 - 1)
 
 
@@ -138,7 +140,8 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(ranks)
         for texts in batches:
-            yield pd.Series(encoder.encode(texts), dtype=object)
+            parts = (encoder.encode(texts.iloc[at:at + TEXTS]) for at in range(0, len(texts), TEXTS))
+            yield pd.Series(list(chain.from_iterable(parts)), dtype=object)
 
     return _column(encoded, text)
 
