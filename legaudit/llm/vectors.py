@@ -155,7 +155,9 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
              .join(groups.withColumnRenamed("node", "id"), "id")
              .select("label", "vector", "component",
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
+    has_id = F.col("id").isNotNull()
+    component = F.when(has_id, F.coalesce("component", "id"))
+    links = F.when(has_id & F.col("links").isNotNull(), F.col("links")).otherwise(F.lit(0))
     return rows.join(known, ["label", "vector"], "left").select(
-        F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).alias("n_links"),
+        F.col("id").alias(id_col), links.alias("n_links"),
         component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
