@@ -87,17 +87,16 @@ def next_in_sequence(
         spread = F.when(keyed, bucket).otherwise(F.xxhash64(*order_by))
         staged = df.withColumn("_bucket", spread)
         w = Window.partitionBy(*keys, "_bucket").orderBy(*order_by)
-        staged = (staged.withColumn("_next", F.lead(row).over(w))
-                  .withColumn("_head", F.lag(F.lit(1)).over(w).isNull()))
-        heads = (staged.where(F.col("_head") & keyed)
-                 .select(*keys, "_bucket", row.alias("_first")))
+        # Each bucket's first row, aggregated within tasks before anything is shuffled.
+        heads = staged.where(keyed).groupBy(*keys, "_bucket").agg(F.min(row).alias("_first"))
+        staged = staged.withColumn("_next", F.lead(row).over(w))
         wb = Window.partitionBy(*keys).orderBy("_bucket")
         heads = (heads.withColumn("_bridge", F.lead("_first").over(wb))
                  .where(F.col("_bridge").isNotNull())
                  .select(*keys, "_bucket", "_bridge"))
         out = (staged.join(heads, on=[*keys, "_bucket"], how="left")
                .withColumn("_next", F.when(keyed, F.coalesce("_next", "_bridge")))
-               .drop("_bucket", "_head", "_bridge"))
+               .drop("_bucket", "_bridge"))
 
     for name, src in carry.items():
         out = out.withColumn(name, F.col("_next")[f"c{cols.index(src)}"])

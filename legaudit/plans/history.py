@@ -23,8 +23,8 @@ SAMPLE_FRACTION = 0.10
 #: Seed of the driver sample; a driver is in or out for every week alike.
 SAMPLE_SEED = 20250105
 
-#: Drivers above this share of all legs are always in the sample.
-HEAVY_SHARE = 0.01
+#: The placeholder for legs without a real driver; no other driver resembles it.
+PLACEHOLDER_DRIVER = "UNKNOWN"
 
 
 def weekly_gaps(tables: FleetTables) -> DataFrame:
@@ -128,40 +128,21 @@ def driver_in_sample(driver: str = "driver_id", fraction: float = SAMPLE_FRACTIO
     return F.col(driver).isNotNull() & (bucket < F.lit(int(fraction * 1_000_000)))
 
 
-def heavy_drivers(legs: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """Drivers holding more than ``share`` of all legs.
-
-    One partially aggregated count per driver; at most ``1 / share`` drivers
-    qualify, so the result is small by construction and safe to broadcast.
-    """
-    keyed = legs.where(F.col("driver_id").isNotNull())
-    per = keyed.groupBy("driver_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = keyed.agg(F.count(F.lit(1)).alias("_all"))
-    return (attach_scalar(per, total).where(F.col("_n") > F.lit(share) * F.col("_all"))
-            .select("driver_id", F.lit(True).alias("_heavy")))
-
-
 def sampled_gap_rate(spark: SparkSession, location: str,
                      fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     """Share of in-scope legs followed by a missing trip, estimated from a driver sample.
 
-    A stratified sample: drivers with more than ``HEAVY_SHARE`` of all legs
-    (such as the placeholder driver) are all kept, since one of them alone can
-    move the rate; of the others ``fraction`` are drawn at random, each with
-    the same chance. The sample is drawn before the audit, so only sampled
-    drivers' legs are paired. ``sampled_legs`` and ``sampled_gaps`` count the
-    sample; ``gap_rate`` weights each drawn driver by ``1 / fraction``.
+    ``fraction`` of the drivers are drawn at random, each with the same chance, and stand for
+    the drivers not drawn. The placeholder driver is always kept and stands for itself. The
+    sample is drawn before the audit, so only sampled drivers' legs are paired.
+    ``sampled_legs`` and ``sampled_gaps`` count the sample.
     """
     tables = load_tables(spark, location)
-    heavy = heavy_drivers(tables.legs)
-    legs = tables.legs.join(F.broadcast(heavy), "driver_id", "left")
-    legs = legs.where(F.col("_heavy").isNotNull() | driver_in_sample(fraction=fraction,
-                                                                     seed=seed))
-    weight = F.when(F.col("_heavy").isNotNull(), F.lit(1.0)).otherwise(F.lit(1.0 / fraction))
-    marked = weekly_gaps(tables.replace(legs=legs.drop("_heavy"))).join(
-        F.broadcast(heavy), "driver_id", "left")
+    placeholder = F.col("driver_id") == PLACEHOLDER_DRIVER
+    legs = tables.legs.where(placeholder | driver_in_sample(fraction=fraction, seed=seed))
+    weight = F.when(placeholder, F.lit(1.0)).otherwise(F.lit(1.0 / fraction))
     gap = F.col("is_gap").cast("double")
-    return (marked.groupBy("week_start")
+    return (weekly_gaps(tables.replace(legs=legs)).groupBy("week_start")
             .agg(F.count(F.lit(1)).alias("sampled_legs"),
                  _flag(F.col("is_gap")).alias("sampled_gaps"),
                  (F.sum(weight * gap) / F.sum(weight)).alias("gap_rate")))

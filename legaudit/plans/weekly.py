@@ -195,6 +195,16 @@ def weekly_gap_summary(spark: SparkSession, location: str,
     return summary_report(annotate_week(tables, as_of), tables)
 
 
+def weekly_gap_summary_many_weeks(spark: SparkSession, location: str,
+                                  start_date: dt.date | str = "2025-01-05",
+                                  end_date: dt.date | str = "2025-03-29") -> DataFrame:
+    """The summary over a span of days, both included, with legs paired across week ends."""
+    tables = load_tables(spark, location)
+    start, end = (d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
+                  for d in (start_date, end_date))
+    return summary_report(annotate(tables, (start, end), per_week=False), tables)
+
+
 def weekly_gap_detail(spark: SparkSession, location: str,
                       as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """The weekly detail report with the full 29 columns."""

@@ -18,6 +18,7 @@ the files it has not yet seen and never applies a file twice.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -99,17 +100,13 @@ def run_change_fold(spark: SparkSession, changes: DataFrame, root: str) -> None:
     query.awaitTermination()
 
 
-def folded_summary(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
-    """All saved change summaries folded into one, and the last batch folded.
-
-    Before the first batch there is no summary and the batch number is -1.
-    """
+def folded_summary(spark: SparkSession, root: str) -> DataFrame | None:
+    """All saved change summaries folded into one; none before the first batch."""
     try:
         saved = spark.read.parquet(f"{root}/changesets")
     except AnalysisException:
-        return None, -1
-    last = saved.agg(F.max("batch")).first()[0]
-    return fold_summaries(saved.drop("batch")), int(last)
+        return None
+    return fold_summaries(saved.drop("batch"))
 
 
 def stream_leg_changes_merge(spark: SparkSession, location: str,
@@ -117,22 +114,19 @@ def stream_leg_changes_merge(spark: SparkSession, location: str,
                              files_per_batch: int | None = None) -> DataFrame:
     """Apply the change feed, read as a stream, to legs and save the legs table.
 
-    Each run saves a new version of the legs table, named by the last batch it
-    includes; a version is written once and never rewritten, so readers of an
-    earlier version are not disturbed.
+    Each run merges the current legs extract with all changes folded so far and saves the
+    result in a folder of its own, which is read only once it is complete. A folder left
+    half written by a stopped run is never read, and readers of an earlier run's table are not
+    disturbed.
     """
     ensure_checkpoint_dir(spark)
     root = output_path(spark, "legs_stream_merge", output, location)
     run_change_fold(spark, read_change_stream(spark, location, files_per_batch), root)
-    summary, last = folded_summary(spark, root)
-    path = f"{root}/legs/version={last}"
-    try:
-        saved = read_table(spark, path, TABLES["legs"])
-    except AnalysisException:
-        legs = load_tables(spark, location).legs
-        merged = legs if summary is None else apply_summary(legs, summary)
-        write_table(merged, path)
-        saved = read_table(spark, path, TABLES["legs"])
+    summary = folded_summary(spark, root)
+    legs = load_tables(spark, location).legs
+    path = f"{root}/legs/run={uuid.uuid4().hex}"
+    write_table(legs if summary is None else apply_summary(legs, summary), path)
+    saved = read_table(spark, path, TABLES["legs"])
     return saved.select(*STREAM_LEGS_COLUMNS)
 
 

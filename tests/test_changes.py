@@ -100,6 +100,8 @@ def test_stream_merge_resumes_and_matches_batch(spark, sf001, tmp_path):
     assert first.count() > 0
     pd.concat([changes.iloc[half:], changes.iloc[:5]]).to_parquet(
         feed / "part-2.parquet", index=False, coerce_timestamps="us")
+    # A run that stopped while it saved its legs leaves a folder without them.
+    (tmp_path / "state" / "legs" / "run=stopped" / "_temporary").mkdir(parents=True)
     final = stream_leg_changes_merge(spark, str(source), output=out)
     again = stream_leg_changes_merge(spark, str(source), output=out)
     batch = merge_changes(read_table(spark, sf001, "legs"),

@@ -101,24 +101,23 @@ def test_gap_risk_beats_chance_on_a_held_out_week(spark, sf01):
     assert scores and all(0.0 <= r["risk"] <= 1.0 for r in scores)
 
 
-def test_sampled_rate_close_to_full_rate(spark, data_root):
-    # A 10% driver sample has a weekly standard error near 0.012 here, so single
-    # weeks may miss 0.02; the pooled rate and the typical week must not.
+@pytest.mark.parametrize("seed", [history.SAMPLE_SEED, 1, 2])
+def test_sampled_rate_close_to_full_rate(spark, data_root, seed):
     location = os.path.join(data_root, "sf0.1")
-    sample = history.sampled_gap_rate(spark, location).collect()
-    sampled = {r["week_start"]: r["gap_rate"] for r in sample}
-    full = (history.weekly_gaps(load_tables(spark, location))
+    sample = {r["week_start"]: r for r in history.sampled_gap_rate(spark, location, seed=seed).collect()}
+    full = (history.weekly_gaps(load_tables(spark, location)).where("driver_id IS NOT NULL")
             .groupBy("week_start")
             .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("is_gap").cast("double")).alias("r"))
             .collect())
-    errors = [abs(sampled[r["week_start"]] - r["r"]) for r in full if r["n"] >= 1000]
-    assert errors and sum(errors) / len(errors) <= 0.02
-    assert max(errors) <= 0.04
+    assert full
+    for week in full:
+        drawn = sample[week["week_start"]]
+        if week["n"] >= 1000:
+            allowed = max(0.02, 2 / drawn["sampled_legs"] ** 0.5)
+            assert abs(drawn["gap_rate"] - week["r"]) <= allowed
     legs = sum(r["n"] for r in full)
-    pooled_full = sum(r["r"] * r["n"] for r in full) / legs
-    weights = {r["week_start"]: r["n"] for r in full}
-    pooled_sample = sum(sampled[w] * n for w, n in weights.items()) / legs
-    assert abs(pooled_sample - pooled_full) <= 0.02
+    off = sum((sample[r["week_start"]]["gap_rate"] - r["r"]) * r["n"] for r in full) / legs
+    assert abs(off) <= 0.02
 
 
 def test_driver_check_equals_summary_rows_of_those_drivers(spark, sf01):

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from legaudit.plans import jobs, weekly
 from legaudit.sources.report_io import read_table
+from legaudit.sources.tables import load_tables
 
 
 def _files(folder: str) -> dict[str, float]:
@@ -55,6 +59,38 @@ def test_backfill_resumes_without_redoing_weeks(spark, sf001, tmp_path):
     assert all(counts.get(w, 0) == n for w, n in weeks.items())
 
 
+def test_backfill_of_weeks_without_gaps(spark, sf001, tmp_path):
+    source, out = tmp_path / "source", tmp_path / "backfill"
+    source.mkdir()
+    for name in set(os.listdir(sf001)) - {"legs.parquet"}:
+        os.symlink(os.path.join(sf001, name), source / name)
+    legs = pq.read_table(f"{sf001}/legs.parquet")
+    # No leg is in scope, so no week has a gap.
+    canceled = pa.array(["CAN"] * len(legs))
+    legs = legs.set_column(legs.column_names.index("status"), "status", canceled)
+    pq.write_table(legs, source / "legs.parquet")
+    # What a job left that stopped between saving its weeks and listing them.
+    jobs._weekly_summaries(load_tables(spark, sf001), [dt.date(2025, 2, 16)]).write.partitionBy(
+        "week_start").parquet(str(out / "data" / "job=stopped"))
+    weeks = jobs.backfill_weekly_reports(spark, str(source), output=str(out)).collect()
+    assert len(weeks) >= 12 and all(r["summary_rows"] == 0 for r in weeks)
+
+
+def test_backfill_numbers_each_week_as_its_own_report(spark, sf001):
+    rows = jobs._weekly_summaries(load_tables(spark, sf001), [dt.date(2025, 2, 9), dt.date(2025, 2, 16)])
+    week = rows.where("week_start = DATE'2025-02-16'").drop("week_start")
+    assert sorted(week.collect()) == sorted(
+        weekly.weekly_gap_summary(spark, sf001, as_of="2025-02-19").collect())
+
+
+def test_summary_of_a_week_long_span_is_the_weekly_summary(spark, sf001):
+    span = weekly.weekly_gap_summary_many_weeks(spark, sf001, "2025-02-16", "2025-02-22")
+    assert sorted(span.collect()) == sorted(
+        weekly.weekly_gap_summary(spark, sf001, as_of="2025-02-19").collect())
+    whole = weekly.weekly_gap_summary_many_weeks(spark, sf001)
+    assert whole.count() > sum(r["summary_rows"] for r in jobs.backfill_weekly_reports(spark, sf001).collect())
+
+
 def test_csv_export_reads_back_equal(spark, sf001, tmp_path):
     out = str(tmp_path / "csv")
     back = jobs.export_report_csv(spark, sf001, output=out)
