@@ -27,7 +27,7 @@ from pyspark.sql.types import DoubleType
 from legaudit.llm.text import bare_words
 
 #: Labelled texts drawn for training, toxic and ordinary, and the longest text drawn.
-TOXIC_SAMPLE, ORDINARY_SAMPLE, LONGEST_SAMPLED = 1_500, 4_500, 50_000
+TOXIC_SAMPLE, ORDINARY_SAMPLE, LONGEST_SAMPLED = 2_000, 6_000, 50_000
 ORDINARY_DICTIONARY = 4096
 WINDOW = 24
 #: Most bytes that count for one window, and how many of a text's best windows count.
@@ -83,7 +83,8 @@ def _telling(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> list[bytes]
         whole = {b" " + w + b" " for w in words if len(w) > 2}
         return whole | {w[:n] for w in whole for n in (5, 6, 7) if len(w) > n}
 
-    found = [starts(words) for words in toxic]
+    shared: dict[bytes, bytes] = {}
+    found = [{shared.setdefault(s, s) for s in starts(words)} for words in toxic]
     here = Counter(s for each in found for s in each)
     here = {s: n for s, n in here.items() if n >= 3}
     there: Counter = Counter()
@@ -118,14 +119,15 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"),
                            F.xxhash64(order_by).alias("draw"))
     usable = rows.where(F.octet_length("text").between(1, LONGEST_SAMPLED))
-    drawn, share = {}, {r["label"]: r["count"] for r in rows.where("label in (0, 1)")
+    shared: dict[bytes, bytes] = {}  # one copy of each word for all texts
+    words, share = {}, {r["label"]: r["count"] for r in rows.where("label in (0, 1)")
                         .groupBy("label").count().collect()}
     for label, most in ((1, TOXIC_SAMPLE), (0, ORDINARY_SAMPLE)):
         texts = usable.where(F.col("label") == label).orderBy("draw", "text").limit(most)
-        drawn[label] = [r["text"] for r in texts.select("text").collect()]
-    if min(map(len, drawn.values())) < 2:
+        words[label] = [{shared.setdefault(w, w) for w in _words(r["text"])}
+                        for r in texts.select("text").toLocalIterator()]
+    if min(map(len, words.values())) < 2:
         return Model(b"", b"", (0.0,) * (MOST_EVIDENCE + 1))
-    words = {label: [_words(t) for t in texts] for label, texts in drawn.items()}
     telling = _telling(words[1][::2], words[0][::2])
     pieces = [b" " + b" ".join(sorted(w)) for w in words[0][::2]]
     pieces = [p[at:at + 200] for p in pieces for at in range(0, len(p), 200)]
