@@ -24,7 +24,7 @@ from legaudit.session import ensure_checkpoint_dir
 SHINGLE = 5
 WINDOW = 34
 #: Words compared on each side of a shared value.
-AROUND = 64
+AROUND = 48
 #: Share of words that must agree between two copies of a passage.
 ALIKE = 0.8
 
@@ -58,26 +58,31 @@ def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task function: for each wanted value of a text its place and the words around it."""
+    """Task function: for each wanted value of a text its place and the words around it.
+
+    ``first`` marks the values whose first document this is.
+    """
     hashes = WordHashes()
     for whole in batches:
         for batch in (whole.slice(at, 200) for at in range(0, len(whole), 200)):
-            rows, keys, places, around = [], [], [], []
-            for row, (text, wanted) in enumerate(zip(batch.column("text"), batch.column("keys"))):
+            rows, keys, places, around, first = [], [], [], [], []
+            for row, (text, wanted, led) in enumerate(zip(*map(batch.column, ("text", "keys", "led")))):
+                led = set(led.as_py())
                 words = hashes.of(words_of(text.as_py()))
                 values = shingles(words, SHINGLE)
                 found = _places(values)
                 found = found[np.isin(values[found].view(np.int64), wanted.values.to_numpy())]
-                padded = np.zeros(len(words) + 2 * AROUND, np.uint32)
-                padded[AROUND:-AROUND] = words.astype(np.uint32) | np.uint32(1)
+                padded = np.zeros(len(words) + 2 * AROUND, np.uint16)
+                padded[AROUND:-AROUND] = words.astype(np.uint16) | np.uint16(1)
                 for place in found.tolist():
                     rows.append(row), places.append(place)
                     keys.append(int(values[place].view(np.int64)))
+                    first.append(keys[-1] in led)
                     around.append(padded[place:place + 2 * AROUND].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(keys, pa.int64()),
-                 pa.array(places, pa.int64()), pa.array(around, pa.binary())],
-                ["id", "key", "place", "around"])
+                 pa.array(places, pa.int64()), pa.array(around, pa.binary()),
+                 pa.array(first, pa.bool_())], ["id", "key", "place", "around", "first"])
 
 
 def _reach(same: np.ndarray) -> np.ndarray:
@@ -91,7 +96,7 @@ def _confirm(min_words: int):
     """Task function: spans of both documents where a passage of ``min_words`` agrees."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32)
+            one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16)
                           .reshape(-1, 2 * AROUND) for c in ("around", "first_around"))
             same = (one == other) & (one != 0)
             left, right = _reach(same[:, :AROUND][:, ::-1]), _reach(same[:, AROUND:])
@@ -125,14 +130,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     values = _saved(rows.mapInArrow(_values, f"id {kind}, key bigint"))
     shared = values.groupBy("key").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
     shared = _saved(shared.where("first_id < last_id").select("key", "first_id"))
-    wanted = values.join(shared, "key").groupBy("id").agg(F.collect_set("key").alias("keys"))
-    around = _saved(rows.join(wanted.hint("shuffle_hash"), "id").select("id", "text", "keys").mapInArrow(
-        _surroundings, f"id {kind}, key bigint, place bigint, around binary"))
-    firsts = (around.join(shared.withColumnRenamed("first_id", "id"), ["key", "id"])
-              .groupBy("key", "id").agg(F.min(F.struct("place", "around")).alias("at"))
-              .select("key", F.col("id").alias("first_id"), F.col("at.place").alias("first_place"),
-                      F.col("at.around").alias("first_around")))
-    spans = _saved(around.join(firsts, "key").where("id != first_id").mapInArrow(
+    led = F.collect_set(F.when(F.col("id") == F.col("first_id"), F.col("key")))
+    wanted = values.join(shared, "key").groupBy("id").agg(F.collect_set("key").alias("keys"), led.alias("led"))
+    around = _saved(rows.join(wanted.hint("shuffle_hash"), "id").select("id", "text", "keys", "led").mapInArrow(
+        _surroundings, f"id {kind}, key bigint, place bigint, around binary, first boolean"))
+    firsts = around.where("first").groupBy("key", F.col("id").alias("first_id")).agg(
+        F.min(F.struct("place", "around")).alias("at"))
+    firsts = firsts.select("key", "first_id", F.col("at.place").alias("first_place"),
+                           F.col("at.around").alias("first_around"))
+    spans = _saved(around.where("not first").drop("first").join(firsts, "key").mapInArrow(
         _confirm(min_words), f"id {kind}, key bigint, start bigint, stop bigint"))
     return _components(spans.groupBy("id", "key").agg(F.min("start").alias("start"),
                                                       F.max("stop").alias("stop")), id_col)
