@@ -2,7 +2,8 @@
 
 Documents are counted by encoded length; the histogram is far smaller than the corpus,
 and everything else follows from its running sums. Lengths are summed within blocks of
-neighbouring lengths and then over the blocks, so no task sees the whole histogram.
+neighbouring lengths and then over the blocks, so no task sees the whole histogram. The
+histogram is saved once, so that each document is encoded once.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from legaudit.session import ensure_checkpoint_dir
+
 BLOCK = 1024
 
 
@@ -23,8 +26,9 @@ def length_histogram(docs: DataFrame, length: Column) -> DataFrame:
     longer document. A null length counts as 0; an empty table has no
     rows.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     counts = (docs.select(F.coalesce(length, F.lit(0)).cast("long").alias("length"))
-              .groupBy("length").agg(F.count(F.lit(1)).alias("docs"))
+              .groupBy("length").agg(F.count(F.lit(1)).alias("docs")).checkpoint()
               .withColumn("block", F.floor(F.col("length") / BLOCK)))
     within = Window.partitionBy("block").orderBy("length")
     tokens = F.col("length") * F.col("docs")
