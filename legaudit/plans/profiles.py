@@ -166,13 +166,14 @@ def orders_without_legs(spark: SparkSession, location: str) -> DataFrame:
     """Orders no leg carries yet, and order ids on legs that name no order."""
     tables = load_tables(spark, location)
     orders = tables.freight_orders.select("order_number").distinct()
-    used = tables.legs.select("order_id").where(F.col("order_id").isNotNull())
+    # Counted before the joins, so an id that many legs carry is one row in them.
+    used = (tables.legs.where(F.col("order_id").isNotNull())
+            .groupBy("order_id").agg(F.count(F.lit(1)).alias("legs")))
     idle = (orders.join(used, orders["order_number"] == used["order_id"], "left_anti")
             .select(F.lit("order").alias("kind"), F.col("order_number").alias("id"),
                     F.lit(0).cast("long").alias("legs")))
     dangling = (used.where(F.col("order_id") != 0)
                 .join(orders, used["order_id"] == orders["order_number"], "left_anti")
-                .groupBy("order_id").agg(F.count(F.lit(1)).alias("legs"))
                 .select(F.lit("missing").alias("kind"), F.col("order_id").alias("id"), "legs"))
     return idle.unionByName(dangling)
 

@@ -41,6 +41,7 @@ from legaudit.operators.ordering import number_rows
 from legaudit.operators.scope import filter_drivers, filter_period, filter_status
 from legaudit.operators.sequence import day_bucket, is_gap, next_in_sequence, prefix_aggregate
 from legaudit.schema import DETAIL_COLUMNS, SUMMARY_COLUMNS
+from legaudit.session import ensure_checkpoint_dir
 from legaudit.sources.tables import FleetTables, load_tables
 
 #: Audit date used when a caller gives none (a Wednesday of the extract's span).
@@ -142,11 +143,24 @@ def summary_rows(annotated: DataFrame, tables: FleetTables) -> DataFrame:
     return rows.withColumn("start_date", format_minute("start_ts"))
 
 
+def numbered_summary(rows: DataFrame) -> DataFrame:
+    """The summary's columns of :func:`summary_rows`, numbered in report order."""
+    rows = number_rows(rows, ["branch", "driver_id", "start_ts", "leg_id"])
+    return rows.select(*SUMMARY_COLUMNS)
+
+
 def summary_report(annotated: DataFrame, tables: FleetTables) -> DataFrame:
     """One numbered row per actionable gap with manager and lane miles, in report order."""
-    rows = number_rows(summary_rows(annotated, tables),
-                       ["branch", "driver_id", "start_ts", "leg_id"])
-    return rows.select(*SUMMARY_COLUMNS)
+    return numbered_summary(summary_rows(annotated, tables))
+
+
+def both_reports(annotated: DataFrame, tables: FleetTables) -> tuple[DataFrame, DataFrame]:
+    """The summary and the detail report from one saved read of every input table."""
+    ensure_checkpoint_dir(annotated.sparkSession)
+    rows = join_fleet_manager(join_order_cities(annotated, tables), tables.drivers)
+    rows = join_lane_miles(rows, tables.lanes, "missing_start", "missing_end").checkpoint()
+    summary = rows.where(actionable()).withColumn("start_date", format_minute("start_ts"))
+    return numbered_summary(summary), detail_columns(detail_rows(rows))
 
 
 def flagged(annotated: DataFrame) -> DataFrame:
@@ -166,11 +180,19 @@ def detail_rows(annotated: DataFrame) -> DataFrame:
 
 def detail_report(annotated: DataFrame, tables: FleetTables) -> DataFrame:
     """The 29-column detail report of gap legs and legs of flagged orders."""
-    rows = detail_rows(annotated)
+    rows = join_order_cities(detail_rows(annotated), tables)
+    return detail_columns(join_fleet_manager(rows, tables.drivers))
+
+
+def join_order_cities(rows: DataFrame, tables: FleetTables) -> DataFrame:
+    """Add the labels of the order's origin and destination."""
     labels = city_labels(tables.cities)
     rows = join_city(rows, labels, "origin_city_id", "shipper_city")
-    rows = join_city(rows, labels, "dest_city_id", "delivery_city")
-    rows = join_fleet_manager(rows, tables.drivers)
+    return join_city(rows, labels, "dest_city_id", "delivery_city")
+
+
+def detail_columns(rows: DataFrame) -> DataFrame:
+    """The detail report's columns, with times as text."""
     rows = (rows.withColumn("stop_count", default_count("stop_count"))
             .withColumn("start_date", format_minute("start_ts"))
             .withColumn("pickup_date", format_minute("pickup_ts"))

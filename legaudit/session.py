@@ -35,6 +35,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in SQL_SETTINGS.items():
         builder = builder.config(key, value)
@@ -47,13 +48,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and saved state.
 
-    Read from ``spark.checkpoint.dir``; a fresh local folder is used only when
-    the setting is absent, as in a local test session.
+    Read from ``spark.checkpoint.dir``. Without that setting a local session gets a
+    fresh local folder; on a cluster, whose executors could not share one, it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="legaudit-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")

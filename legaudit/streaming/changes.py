@@ -4,10 +4,10 @@ Both read the feed as a stream of Parquet files and keep their progress in a
 checkpoint under the shared checkpoint folder, so a stopped job resumes with
 the files it has not yet seen and never applies a file twice.
 
-* ``stream_change_counts_daily`` drops re-delivered changes with a streaming
-  ``dropDuplicates`` on ``change_id`` (its state survives restarts) and
-  appends each change once to an exactly-once file sink; the daily counts
-  are an aggregation of that sink.
+* ``stream_change_counts_daily`` appends the changes to an exactly-once file
+  sink and counts that sink per day, each ``change_id`` once. Re-delivered
+  changes may come at any time, so they are dropped when counting: dropping
+  them in the stream would keep every id in memory for ever.
 * ``stream_leg_changes_merge`` folds each micro-batch into a per-leg change
   summary (last change by ``changed_at``, and whether an insert or delete
   occurred). The fold is a maximum and a logical or, so re-delivered rows,
@@ -56,11 +56,10 @@ def read_change_stream(spark: SparkSession, location: str, files_per_batch: int
     return reader.parquet(path)
 
 
-def run_unique_changes(spark: SparkSession, changes: DataFrame, root: str) -> None:
-    """Append each distinct change once to ``root/changes``; resumable from ``root/checkpoint``."""
-    unique = (changes.dropDuplicates(["change_id"])
-              .select("change_id", "leg_id", "op", "changed_at"))
-    query = (unique.writeStream.format("parquet").outputMode("append")
+def append_changes(changes: DataFrame, root: str) -> None:
+    """Append every delivery of a change to ``root/changes``; resumable from ``root/checkpoint``."""
+    rows = changes.select("change_id", "leg_id", "op", "changed_at")
+    query = (rows.writeStream.format("parquet").outputMode("append")
              .option("path", f"{root}/changes")
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
@@ -79,7 +78,7 @@ def stream_change_counts_daily(spark: SparkSession, location: str,
     """Changes and legs per day and operation from the change feed read as a stream."""
     ensure_checkpoint_dir(spark)
     root = output_path(spark, "change_counts_stream", output, location)
-    run_unique_changes(spark, read_change_stream(spark, location), root)
+    append_changes(read_change_stream(spark, location), root)
     unique = spark.read.parquet(f"{root}/changes").dropDuplicates(["change_id"])
     return daily_counts(unique)
 
