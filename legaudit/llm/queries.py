@@ -40,8 +40,7 @@ def held_out(doc_id: str = "doc_id"):
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
     """The toxicity model of a folder's labelled documents that are not held out."""
     labels = _read(spark, folder, "labels").select("doc_id", "toxic").where(~held_out())
-    docs = _read(spark, folder, "documents").select("doc_id", "text")
-    return toxicity.fit(docs.join(labels, "doc_id"))
+    return toxicity.fit(_read(spark, folder, "documents"), labels)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

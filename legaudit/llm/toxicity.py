@@ -108,24 +108,28 @@ def _telling(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> list[bytes]
     return chosen
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-        order_by: str = "doc_id") -> Model:
-    """Train on a sample of the labelled texts, drawn by the hash of ``order_by``.
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+        label_col: str = "toxic") -> Model:
+    """Train on a sample of the labelled texts, drawn by the hash of their ids.
 
     At most ``TOXIC_SAMPLE`` and ``ORDINARY_SAMPLE`` texts of up to ``LONGEST_SAMPLED``
-    bytes are drawn. Rows with a null text or label are not used. Without toxic or without
-    ordinary texts every text scores 0.
+    bytes are drawn: first their ids, so that no other text leaves its task. Rows with a
+    null id, text or label are not used. Without toxic or without ordinary texts every text
+    scores 0.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"),
-                           F.xxhash64(order_by).alias("draw"))
-    usable = rows.where(F.octet_length("text").between(1, LONGEST_SAMPLED))
+    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+             .where(F.octet_length("text").between(1, LONGEST_SAMPLED)))
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    share = {r["label"]: r["count"] for r in known.where("label in (0, 1)")
+             .groupBy("label").count().collect()}
     shared: dict[bytes, bytes] = {}  # one copy of each word for all texts
-    words, share = {}, {r["label"]: r["count"] for r in rows.where("label in (0, 1)")
-                        .groupBy("label").count().collect()}
+    words = {}
     for label, most in ((1, TOXIC_SAMPLE), (0, ORDINARY_SAMPLE)):
-        texts = usable.where(F.col("label") == label).orderBy("draw", "text").limit(most)
+        ids = known.where(F.col("label") == label).select("id", F.xxhash64("id").alias("draw"))
+        drawn = ids.join(texts.select("id"), "id").distinct().orderBy("draw", "id").limit(most)
+        rows = texts.join(F.broadcast(drawn), "id").orderBy("draw", "text").limit(most)
         words[label] = [{shared.setdefault(w, w) for w in _words(r["text"])}
-                        for r in texts.select("text").toLocalIterator()]
+                        for r in rows.select("text").toLocalIterator()]
     if min(map(len, words.values())) < 2:
         return Model(b"", b"", (0.0,) * (MOST_EVIDENCE + 1))
     telling = _telling(words[1][::2], words[0][::2])

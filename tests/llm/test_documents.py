@@ -160,12 +160,12 @@ def test_toxic_texts_score_higher_on_texts_not_trained_on(frame):
                 words[at] = draw.choice(insults)
         rows.append((i, " ".join(words), int(toxic)))
     docs = frame([r[:2] for r in rows]).withColumn("toxic", (F.col("doc_id") % 3 == 0).cast("int"))
-    model = toxicity.fit(docs.where("doc_id < 450"))
+    model = toxicity.fit(docs, docs.where("doc_id < 450"))
     judged = docs.where("doc_id >= 450").withColumn("right", (toxicity.score(F.col("text"), model) >= 0.5) == (F.col("toxic") == 1))
     assert judged.where("right").count() >= 0.95 * judged.count()
     odd = frame(ODD).select(toxicity.score(F.col("text"), model)).collect()
     assert all(0 <= s < 0.5 for s, in odd)
-    assert toxicity.fit(docs.limit(0)).scores[0] == 0
+    assert toxicity.fit(docs, docs.limit(0)).scores[0] == 0
 
 
 def test_secrets_are_told_from_look_alikes(frame):
