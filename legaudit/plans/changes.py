@@ -11,8 +11,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legaudit.functions.expressions import day_bounds, is_completed, reporting_week
-from legaudit.operators.changes import OPS, merge_changes, quarantine_changes
+from legaudit.functions.expressions import is_completed, reporting_week
+from legaudit.operators.changes import (
+    OPS,
+    applicable,
+    apply_summary,
+    change_summary,
+    merge_changes,
+    quarantine_changes,
+)
+from legaudit.operators.scope import filter_period
 from legaudit.plans.weekly import (
     DEFAULT_AS_OF,
     actionable,
@@ -80,21 +88,18 @@ def merged_tables(tables: FleetTables, week: tuple[dt.date, dt.date] | None = No
                   ) -> FleetTables:
     """The extracts with legs replaced by legs after the change feed.
 
-    With ``week``, only the legs an audit of that period can see are merged:
-    legs stored in the period and legs the feed touches (which may move into
-    it). Every other leg is unchanged and outside the period, so the audit is
-    the same as on fully merged legs, without merging the whole history.
+    With ``week``, only the legs that an audit of that period sees are built: the
+    period's stored legs that no change touches, and the last state of each changed leg
+    that now starts in the period. The rest of the history is not read. Columns that
+    the feed does not carry, which the audit does not use, are NULL on changed legs.
     """
-    legs = tables.legs
-    if week is not None:
-        lo, hi = day_bounds(*week)
-        touched = (tables.leg_changes.select(F.col("leg_id").alias("_touched")).distinct()
-                   .withColumn("_hit", F.lit(True)))
-        legs = (legs.join(touched, legs["leg_id"] == touched["_touched"], "left")
-                .where(((F.col("start_ts") >= lo) & (F.col("start_ts") < hi))
-                       | F.col("_hit").isNotNull())
-                .drop("_touched", "_hit"))
-    return tables.replace(legs=merge_changes(legs, tables.leg_changes))
+    if week is None:
+        return tables.replace(legs=merge_changes(tables.legs, tables.leg_changes))
+    summary = change_summary(applicable(tables.leg_changes))
+    untouched = (filter_period(tables.legs, *week)
+                 .join(summary.select("leg_id"), "leg_id", "left_anti"))
+    changed = filter_period(apply_summary(tables.legs.limit(0), summary), *week)
+    return tables.replace(legs=untouched.unionByName(changed))
 
 
 def merge_leg_changes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
