@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,8 +30,8 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 REMEMBERED = 300_000
 #: Bytes of the words whose merges are folded together.
 FOLDED = 60_000
-#: Texts whose new words are taken together.
-TEXTS = 500
+#: Texts taken together.
+TEXTS = 100
 _NONE = np.int32(2**31 - 1)
 
 
@@ -137,22 +137,21 @@ class Encoder:
 
 def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     """Packed ids of a text; a null text is an empty one and has no ids."""
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(ranks)
-        for texts in batches:
-            parts = (encoder.encode(texts.iloc[at:at + TEXTS]) for at in range(0, len(texts), TEXTS))
-            yield pd.Series(list(chain.from_iterable(parts)), dtype=object)
+        for texts in _slices(batches):
+            yield pa.array(encoder.encode(texts), pa.binary())
 
     return _column(encoded, text)
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The UTF-8 bytes that packed ids stand for; null ids stand for none."""
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = {rank: token for token, rank in ranks.items()}
-        for packed in batches:
-            yield pd.Series([b"".join(map(pieces.__getitem__, np.frombuffer(p or b"", "<u4").tolist()))
-                             for p in packed], dtype=object)
+        for packed in _slices(batches):
+            yield pa.array([b"".join(map(pieces.__getitem__, np.frombuffer(p or b"", "<u4").tolist()))
+                            for p in packed], pa.binary())
 
     return _column(decoded, ids)
 
@@ -162,6 +161,13 @@ def token_count(ids: Column) -> Column:
     return F.floor(F.octet_length(ids) / 4)
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[list]:
+    """A few values at a time, so that no whole batch is held as Python objects."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS):
+            yield batch.slice(at, TEXTS).to_pylist()
+
+
 def _column(function, column: Column) -> Column:
-    function.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(function, BinaryType())(column)
+    function.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(function, BinaryType())(column)
