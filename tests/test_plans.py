@@ -8,7 +8,10 @@ import re
 
 import pytest
 
+from legaudit.functions.expressions import reporting_week
 from legaudit.plans import history, weekly
+from legaudit.plans.changes import merged_tables
+from legaudit.sources.tables import load_tables
 
 
 def _explain(df) -> str:
@@ -51,3 +54,12 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert legs
     for s in legs:
         assert "pickup_ts" not in s and "shipper" not in s and "updated_by" not in s
+
+
+def test_audit_of_merged_legs_reads_only_its_week(spark, sf001):
+    tables = load_tables(spark, sf001)
+    merged = merged_tables(tables, reporting_week(weekly.DEFAULT_AS_OF)).legs
+    scans = [part for part in _explain(merged).split("\n\n") if "/legs.parquet" in part]
+    assert scans
+    for scan in scans:
+        assert "GreaterThanOrEqual(start_ts" in scan and "LessThan(start_ts" in scan
