@@ -6,6 +6,8 @@ row for about every sixteen words, and any two texts that share a run of ``WINDO
 share a value: banding at its highest recall. Only places whose value also occurs in
 another document get their surrounding words, which are compared word by word with those
 of the value's first place. Confirmed passages that overlap or match form a component.
+The first place keeps its copy of all that was confirmed with it, so that whatever is
+removed elsewhere stays whole in one document.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legaudit.llm.text import WordHashes, shingles, words_of
@@ -102,14 +104,15 @@ def _confirm(min_words: int):
             left, right = _reach(same[:, :AROUND][:, ::-1]), _reach(same[:, AROUND:])
             long = pa.array(np.flatnonzero(left + right >= min_words))
             left, right = left[long.to_numpy()], right[long.to_numpy()]
-            for row, place in (("id", "place"), ("first_id", "first_place")):
+            for row, place, kept in (("id", "place", False), ("first_id", "first_place", True)):
                 at = batch.column(place).take(long).to_numpy()
                 spans = pa.table([batch.column(row).take(long), batch.column("key").take(long),
                                   pa.array(at - left), pa.array(at + right)],
                                  ["id", "key", "start", "stop"])
                 spans = spans.group_by(["id", "key"]).aggregate([("start", "min"), ("stop", "max")])
-                yield from (spans.select(["id", "key", "start_min", "stop_max"])
-                            .rename_columns(["id", "key", "start", "stop"]).to_batches())
+                spans = spans.select(["id", "key", "start_min", "stop_max"]).append_column(
+                    "kept", pa.array(np.full(len(spans), kept)))
+                yield from spans.rename_columns(["id", "key", "start", "stop", "kept"]).to_batches()
     return confirm
 
 
@@ -119,8 +122,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Returns one row per passage and document: the id, ``start_word`` and ``stop_word``
     (exclusive), ``component_id`` (the same for all copies of a passage and all passages
-    that overlap them), and ``kept``: true for the component's first document, false where
-    the passage can be removed. Copies may differ in a fifth of their words. Null, empty and
+    that overlap them), and ``kept``: false where the words can be removed because another
+    document keeps its copy of them. A passage of which a document keeps only a part has a
+    row for each part. Copies may differ in a fifth of their words. Null, empty and
     shorter texts have no passages, and rows with a null id are left out. Rows that share
     an id are one document.
     """
@@ -139,25 +143,39 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     firsts = firsts.select("key", "first_id", F.col("at.place").alias("first_place"),
                            F.col("at.around").alias("first_around"))
     spans = _saved(around.where("not first").drop("first").join(firsts, "key").mapInArrow(
-        _confirm(min_words), f"id {kind}, key bigint, start bigint, stop bigint"))
-    return _components(spans.groupBy("id", "key").agg(F.min("start").alias("start"),
-                                                      F.max("stop").alias("stop")), id_col)
+        _confirm(min_words), f"id {kind}, key bigint, start bigint, stop bigint, kept boolean"))
+    return _components(spans.groupBy("id", "key", "kept").agg(
+        F.min("start").alias("start"), F.max("stop").alias("stop")), id_col)
+
+
+def _parts(start: str, stop: str, held: str) -> Column:
+    """A passage cut into the stretches ``held``, in order, and what lies between them."""
+    before = F.transform(held, lambda h, k: F.struct(
+        F.when(k == 0, F.col(start)).otherwise(F.get(F.col(held), k - 1)["stop"]).alias("start"),
+        h["start"].alias("stop"), F.lit(False).alias("kept")))
+    after = F.struct(F.coalesce(F.get(F.col(held), F.size(held) - 1)["stop"], F.col(start)).alias("start"),
+                     F.col(stop).alias("stop"), F.lit(False).alias("kept"))
+    kept = F.transform(held, lambda h: F.struct(h["start"], h["stop"], F.lit(True).alias("kept")))
+    return F.filter(F.concat(before, kept, F.array(after)), lambda p: p["start"] < p["stop"])
 
 
 def _components(spans: DataFrame, id_col: str) -> DataFrame:
     """Merge the overlapping spans of each document and group them over documents."""
-    in_text = Window.partitionBy("id").orderBy("start", "stop", "key")
-    reached = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(reached.isNull() | (reached < F.col("start")), 1).otherwise(0)
-    merged = spans.withColumn("opens", opens).withColumn("passage", F.sum("opens").over(in_text))
+    in_text = Window.partitionBy("id").orderBy("start", "stop", "key", "kept")
+    before = in_text.rowsBetween(Window.unboundedPreceding, -1)
+    held = F.when(F.col("kept"), F.col("stop"))
+    opens = lambda reached: F.when(reached.isNull() | (reached <= F.col("start")), 1).otherwise(0)
+    merged = spans.withColumns({"opens": opens(F.max("stop").over(before)),
+                                "holds": F.when(F.col("kept"), opens(F.max(held).over(before)))})
+    merged = merged.withColumns({"passage": F.sum("opens").over(in_text), "stretch": F.sum("holds").over(in_text)})
     least = F.min("key").over(Window.partitionBy("id", "passage"))
     merged = _saved(merged.withColumn("node", least))
     groups = connected_components(merged.select("node"), merged.select(
         F.col("key").alias("u"), F.col("node").alias("v")).distinct())
-    passages = merged.groupBy("id", "passage", "node").agg(F.min("start").alias("start_word"),
-                                                           F.max("stop").alias("stop_word"))
-    passages = _saved(passages.join(groups, "node"))
-    first = passages.groupBy("component").agg(F.min("id").alias("first"))
-    return passages.join(first, "component").select(
-        F.col("id").alias(id_col), "start_word", "stop_word",
-        F.col("component").alias("component_id"), (F.col("id") == F.col("first")).alias("kept"))
+    ends = F.min("start").alias("start"), F.max("stop").alias("stop")
+    stretches = merged.groupBy("id", "passage", "node", F.when(F.col("kept"), F.col("stretch")).alias("stretch")).agg(*ends)
+    passages = stretches.groupBy("id", "passage", "node").agg(*ends, F.sort_array(F.collect_list(
+        F.when(F.col("stretch").isNotNull(), F.struct("start", "stop")))).alias("held"))
+    parts = passages.join(groups, "node").select("id", "component", F.explode(_parts("start", "stop", "held")).alias("part"))
+    return parts.select(F.col("id").alias(id_col), F.col("part.start").alias("start_word"),
+                        F.col("part.stop").alias("stop_word"), F.col("component").alias("component_id"), "part.kept")

@@ -150,6 +150,17 @@ def test_repeated_passages_are_found_inside_texts(frame):
     assert passages.repeated_passages(frame(rows).limit(0)).count() == 0
 
 
+def test_every_removable_passage_is_kept_in_another_document(frame):
+    one, two = prose(80, 60), prose(81, 60)
+    rows = [(1, f"{one} {prose(82, 20)}"), (2, f"{prose(83, 20)} {one} {two}"), (3, f"{two} {prose(84, 20)}"),
+            (4, f"{prose(85, 9)} {one} {two}")]
+    left = {i: text.split() for i, text in rows}
+    for r in passages.repeated_passages(frame(rows)).where("not kept").collect():
+        left[r["doc_id"]][r["start_word"]:r["stop_word"]] = [""] * (r["stop_word"] - r["start_word"])
+    left = [" ".join(words) for words in left.values()]
+    assert [sum(passage in text for text in left) for passage in (one, two)] == [1, 1]
+
+
 def test_toxic_texts_score_higher_on_texts_not_trained_on(frame):
     insults = ["wretched", "numbskull", "vermin", "dimwit"]  # made up for the test
     draw, rows = random.Random(4), []
