@@ -107,12 +107,12 @@ def _confirm(min_words: int):
             for row, place, kept in (("id", "place", False), ("first_id", "first_place", True)):
                 at = batch.column(place).take(long).to_numpy()
                 spans = pa.table([batch.column(row).take(long), batch.column("key").take(long),
-                                  pa.array(at - left), pa.array(at + right)],
-                                 ["id", "key", "start", "stop"])
-                spans = spans.group_by(["id", "key"]).aggregate([("start", "min"), ("stop", "max")])
-                spans = spans.select(["id", "key", "start_min", "stop_max"]).append_column(
+                                  pa.array(at), pa.array(at - left), pa.array(at + right)],
+                                 ["id", "key", "place", "start", "stop"])
+                spans = spans.group_by(["id", "key", "place"]).aggregate([("start", "min"), ("stop", "max")])
+                spans = spans.select(["id", "key", "place", "start_min", "stop_max"]).append_column(
                     "kept", pa.array(np.full(len(spans), kept)))
-                yield from spans.rename_columns(["id", "key", "start", "stop", "kept"]).to_batches()
+                yield from spans.rename_columns(["id", "key", "place", "start", "stop", "kept"]).to_batches()
     return confirm
 
 
@@ -143,8 +143,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     firsts = firsts.select("key", "first_id", F.col("at.place").alias("first_place"),
                            F.col("at.around").alias("first_around"))
     spans = _saved(around.where("not first").drop("first").join(firsts, "key").mapInArrow(
-        _confirm(min_words), f"id {kind}, key bigint, start bigint, stop bigint, kept boolean"))
-    return _components(spans.groupBy("id", "key", "kept").agg(
+        _confirm(min_words), f"id {kind}, key bigint, place bigint, start bigint, stop bigint, kept boolean"))
+    return _components(spans.groupBy("id", "key", "place", "kept").agg(
         F.min("start").alias("start"), F.max("stop").alias("stop")), id_col)
 
 

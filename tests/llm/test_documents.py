@@ -161,6 +161,13 @@ def test_every_removable_passage_is_kept_in_another_document(frame):
     assert [sum(passage in text for text in left) for passage in (one, two)] == [1, 1]
 
 
+def test_text_between_two_copies_in_one_document_is_not_repeated(frame):
+    header = prose(90, 50)
+    rows = [(1, f"{header} {prose(91, 20)}"), (2, f"{header} {prose(92, 300)} {header}")]
+    found = passages.repeated_passages(frame(rows)).where("doc_id = 2").collect()
+    assert {(r["start_word"], r["stop_word"]) for r in found} == {(0, 50), (350, 400)}
+
+
 def test_toxic_texts_score_higher_on_texts_not_trained_on(frame):
     insults = ["wretched", "numbskull", "vermin", "dimwit"]  # made up for the test
     draw, rows = random.Random(4), []
