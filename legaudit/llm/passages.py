@@ -5,7 +5,9 @@ of its five-word shingles. Neighbouring paragraphs mostly share it, so a text ne
 row for about every sixteen words, and any two texts that share a run of ``WINDOW`` words
 share a value: banding at its highest recall. Only places whose value also occurs in
 another document get their surrounding words, which are compared word by word with those
-of the value's first place. Confirmed passages that overlap or match form a component.
+of the value's first place. That place may have other surroundings than two later ones
+have in common, so every run of words that differs from it is also looked up by a hash of
+the whole run, which finds all exact copies. Confirmed passages that overlap or match form a component.
 The first place keeps its copy of all that was confirmed with it, so that whatever is
 removed elsewhere stays whole in one document.
 """
@@ -36,13 +38,23 @@ def _saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _places(values: np.ndarray) -> np.ndarray:
-    """Where the least value of each window of shingles stands."""
+def _places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the least value of each window of shingles stands, and its first window."""
     width = WINDOW - SHINGLE + 1
     if len(values) < width:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     windows = np.lib.stride_tricks.sliding_window_view(values, width)
-    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)), return_index=True)
+
+
+def _runs(first: np.ndarray, wanted: np.ndarray, windows: int, more: int) -> np.ndarray:
+    """How many runs of ``WINDOW + more`` words begin with the windows of each place.
+
+    A run counts only if the values of all its windows are wanted: others have no copy.
+    """
+    unwanted = np.append(np.where(wanted, windows, first), windows)
+    following = np.minimum.accumulate(unwanted[::-1])[::-1][1:]
+    return np.maximum(np.minimum(np.append(first[1:], windows), following - more) - first, 0)
 
 
 def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,39 +64,45 @@ def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for row, text in enumerate(batch.column("text")):
             values = shingles(hashes.of(words_of(text.as_py())), SHINGLE)
-            found = np.unique(values[_places(values)])
+            found = np.unique(values[_places(values)[0]])
             keys.append(found), rows.append(np.full(len(found), row))
         yield pa.RecordBatch.from_arrays(
             [batch.column("id").take(pa.array(np.concatenate(rows))),
              pa.array(np.concatenate(keys).view(np.int64))], ["id", "key"])
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _surroundings(min_words: int, side: int):
     """Task function: for each wanted value of a text its place and the words around it.
 
-    ``first`` marks the values whose first document this is.
+    ``first`` marks the values whose first document this is. ``back`` words before the place
+    begins the first of ``runs`` runs of ``min_words`` words that may have copies.
     """
-    hashes = WordHashes()
-    for whole in batches:
-        for batch in (whole.slice(at, 200) for at in range(0, len(whole), 200)):
-            rows, keys, places, around, first = [], [], [], [], []
-            for row, (text, wanted, led) in enumerate(zip(*map(batch.column, ("text", "keys", "led")))):
-                led = set(led.as_py())
-                words = hashes.of(words_of(text.as_py()))
-                values = shingles(words, SHINGLE)
-                found = _places(values)
-                found = found[np.isin(values[found].view(np.int64), wanted.values.to_numpy())]
-                padded = np.zeros(len(words) + 2 * AROUND, np.uint16)
-                padded[AROUND:-AROUND] = words.astype(np.uint16) | np.uint16(1)
-                for place in found.tolist():
-                    rows.append(row), places.append(place)
-                    keys.append(int(values[place].view(np.int64)))
-                    first.append(keys[-1] in led)
-                    around.append(padded[place:place + 2 * AROUND].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(keys, pa.int64()),
-                 pa.array(places, pa.int64()), pa.array(around, pa.binary()),
-                 pa.array(first, pa.bool_())], ["id", "key", "place", "around", "first"])
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for whole in batches:
+            for batch in (whole.slice(at, 200) for at in range(0, len(whole), 200)):
+                rows, keys, places, around, first, back, runs = [], [], [], [], [], [], []
+                for row, (text, wanted, led) in enumerate(zip(*map(batch.column, ("text", "keys", "led")))):
+                    led = set(led.as_py())
+                    words = hashes.of(words_of(text.as_py()))
+                    values = shingles(words, SHINGLE)
+                    found, begins = _places(values)
+                    known = np.isin(values[found].view(np.int64), wanted.values.to_numpy())
+                    count = _runs(begins, known, len(words) - WINDOW + 1, min_words - WINDOW)
+                    back.extend((found - begins)[known].tolist()), runs.extend(count[known].tolist())
+                    padded = np.zeros(len(words) + 2 * side, np.uint16)
+                    padded[side:-side] = words.astype(np.uint16) | np.uint16(1)
+                    for place in found[known].tolist():
+                        rows.append(row), places.append(place)
+                        keys.append(int(values[place].view(np.int64)))
+                        first.append(keys[-1] in led)
+                        around.append(padded[place:place + 2 * side].tobytes())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(keys, pa.int64()),
+                     pa.array(places, pa.int64()), pa.array(around, pa.binary()), pa.array(first, pa.bool_()),
+                     pa.array(back, pa.int16()), pa.array(runs, pa.int16())],
+                    ["id", "key", "place", "around", "first", "back", "runs"])
+    return surroundings
 
 
 def _reach(same: np.ndarray) -> np.ndarray:
@@ -94,25 +112,51 @@ def _reach(same: np.ndarray) -> np.ndarray:
     return (good * steps).max(axis=1)
 
 
-def _confirm(min_words: int):
-    """Task function: spans of both documents where a passage of ``min_words`` agrees."""
+def _other_runs(words: np.ndarray, same: np.ndarray, back: np.ndarray, runs: np.ndarray,
+                width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and hash of the runs of ``width`` words that are not all the ``same``."""
+    agreed = np.pad(same.cumsum(axis=1, dtype=np.int16), ((0, 0), (1, 0)))
+    rows = np.repeat(np.arange(len(runs)), runs)
+    starts = np.arange(len(rows)) - np.repeat(runs.cumsum() - runs, runs) + (same.shape[1] // 2 - back)[rows]
+    other = agreed[rows, starts + width] - agreed[rows, starts] < width
+    rows, starts = rows[other], starts[other]
+    times = np.random.default_rng(1).integers(0, 2**63, width, np.uint64) * np.uint64(2) + np.uint64(1)
+    hashes = np.zeros(len(rows), np.uint64)
+    for k in range(width):
+        hashes += words[rows, starts + k] * times[k]
+    return rows, starts - same.shape[1] // 2, hashes.view(np.int64)
+
+
+def _confirm(min_words: int, side: int):
+    """Task function: spans of both documents where a passage of ``min_words`` agrees.
+
+    Runs that differ from the first place follow with their hash as key and a null ``kept``.
+    Places in the first document itself have only these.
+    """
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["id", "key", "place", "start", "stop", "kept"]
         for batch in batches:
             one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16)
-                          .reshape(-1, 2 * AROUND) for c in ("around", "first_around"))
+                          .reshape(-1, 2 * side) for c in ("around", "first_around"))
             same = (one == other) & (one != 0)
-            left, right = _reach(same[:, :AROUND][:, ::-1]), _reach(same[:, AROUND:])
-            long = pa.array(np.flatnonzero(left + right >= min_words))
+            left, right = _reach(same[:, :side][:, ::-1]), _reach(same[:, side:])
+            apart = ~batch.column("first").to_numpy(zero_copy_only=False)
+            long = pa.array(np.flatnonzero(apart & (left + right >= min_words)))
             left, right = left[long.to_numpy()], right[long.to_numpy()]
             for row, place, kept in (("id", "place", False), ("first_id", "first_place", True)):
                 at = batch.column(place).take(long).to_numpy()
                 spans = pa.table([batch.column(row).take(long), batch.column("key").take(long),
-                                  pa.array(at), pa.array(at - left), pa.array(at + right)],
-                                 ["id", "key", "place", "start", "stop"])
-                spans = spans.group_by(["id", "key", "place"]).aggregate([("start", "min"), ("stop", "max")])
+                                  pa.array(at), pa.array(at - left), pa.array(at + right)], names[:5])
+                spans = spans.group_by(names[:3]).aggregate([("start", "min"), ("stop", "max")])
                 spans = spans.select(["id", "key", "place", "start_min", "stop_max"]).append_column(
                     "kept", pa.array(np.full(len(spans), kept)))
-                yield from spans.rename_columns(["id", "key", "place", "start", "stop", "kept"]).to_batches()
+                yield from spans.rename_columns(names).to_batches()
+            back, runs = (batch.column(c).to_numpy().astype(np.int64) for c in ("back", "runs"))
+            rows, starts, hashes = _other_runs(one, same, back, runs, max(min_words, WINDOW))
+            starts = starts + batch.column("place").to_numpy()[rows]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(rows)), pa.array(hashes), pa.array(starts), pa.array(starts),
+                 pa.array(starts + max(min_words, WINDOW)), pa.nulls(len(rows), pa.bool_())], names)
     return confirm
 
 
@@ -124,10 +168,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     (exclusive), ``component_id`` (the same for all copies of a passage and all passages
     that overlap them), and ``kept``: false where the words can be removed because another
     document keeps its copy of them. A passage of which a document keeps only a part has a
-    row for each part. Copies may differ in a fifth of their words. Null, empty and
+    row for each part. All exact copies are found, and those of a value's first place may differ
+    in a fifth of their words. Null, empty and
     shorter texts have no passages, and rows with a null id are left out. Rows that share
     an id are one document.
     """
+    side = max(AROUND, min_words)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where(
         "id is not null and text is not null")
     kind = rows.schema["id"].dataType.simpleString()
@@ -137,13 +183,19 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     led = F.collect_set(F.when(F.col("id") == F.col("first_id"), F.col("key")))
     wanted = values.join(shared, "key").groupBy("id").agg(F.collect_set("key").alias("keys"), led.alias("led"))
     around = _saved(rows.join(wanted.hint("shuffle_hash"), "id").select("id", "text", "keys", "led").mapInArrow(
-        _surroundings, f"id {kind}, key bigint, place bigint, around binary, first boolean"))
+        _surroundings(max(min_words, WINDOW), side),
+        f"id {kind}, key bigint, place bigint, around binary, first boolean, back smallint, runs smallint"))
     firsts = around.where("first").groupBy("key", F.col("id").alias("first_id")).agg(
         F.min(F.struct("place", "around")).alias("at"))
     firsts = firsts.select("key", "first_id", F.col("at.place").alias("first_place"),
                            F.col("at.around").alias("first_around"))
-    spans = _saved(around.where("not first").drop("first").join(firsts, "key").mapInArrow(
-        _confirm(min_words), f"id {kind}, key bigint, place bigint, start bigint, stop bigint, kept boolean"))
+    others = around.join(firsts, "key").where("not first or place > first_place")
+    spans = _saved(others.mapInArrow(
+        _confirm(min_words, side), f"id {kind}, key bigint, place bigint, start bigint, stop bigint, kept boolean"))
+    runs = spans.where("kept is null").drop("kept")
+    copied = runs.groupBy("key").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    copied = runs.join(copied.where("first_id < last_id"), "key").withColumn("kept", F.col("id") == F.col("first_id"))
+    spans = spans.where("kept is not null").unionByName(copied.select(spans.columns))
     return _components(spans.groupBy("id", "key", "place", "kept").agg(
         F.min("start").alias("start"), F.max("stop").alias("stop")), id_col)
 

@@ -168,6 +168,16 @@ def test_text_between_two_copies_in_one_document_is_not_repeated(frame):
     assert {(r["start_word"], r["stop_word"]) for r in found} == {(0, 50), (350, 400)}
 
 
+def test_copies_are_found_when_an_earlier_text_shares_only_a_few_of_their_words(frame):
+    shared = prose(95, 50)
+    words = shared.split()
+    rows = [(k, f"{prose(100 + k, 60)} {' '.join(words[k:k + 5])} {prose(200 + k, 60)}") for k in range(46)]
+    rows += [(50, f"{prose(96, 16)} {shared} {prose(97, 40)}"), (51, f"{shared} {prose(98, 70)}")]
+    found = passages.repeated_passages(frame(rows)).collect()
+    assert {(r["doc_id"], r["start_word"], r["stop_word"], r["kept"]) for r in found} == {
+        (50, 16, 66, True), (51, 0, 50, False)}
+
+
 def test_toxic_texts_score_higher_on_texts_not_trained_on(frame):
     insults = ["wretched", "numbskull", "vermin", "dimwit"]  # made up for the test
     draw, rows = random.Random(4), []
