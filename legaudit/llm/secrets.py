@@ -1,7 +1,7 @@
 """Secrets in texts, with false positives removed by a random forest.
 
-Any word that holds sixteen or more characters of keys, with a digit among them, is a
-candidate. A forest trained on labelled findings judges it by its length, how often its
+Every run of sixteen or more characters of keys, with a digit among them, is a candidate,
+also where several stand in one word, as in JSON without blanks. A forest trained on labelled findings judges it by its length, how often its
 characters change kind, how many differ, how much of it common words cover, the path or source
 of its text and the words around it.
 """
@@ -29,10 +29,16 @@ def candidates(docs: DataFrame, text_col: str = "text", path_col: str = "source"
         F.transform("_words", lambda w, i: F.when(
             (F.length(w) >= 16) & w.rlike("[0-9]") & w.rlike(KEY), i)), lambda i: i.isNotNull())))
     word = lambda shift: F.lower(F.coalesce(F.get("_words", F.col("_at") + shift), F.lit("")))
-    rows = rows.withColumn("found", F.regexp_extract(F.get("_words", F.col("_at")), KEY, 0))
+    # \G keeps the search from starting anew at every character after the last run.
+    runs = lambda group: F.regexp_extract_all(F.get("_words", F.col("_at")), F.lit(rf"(?s)\G(.*?)({KEY})"), F.lit(group))
+    rows = rows.withColumns({"_before": runs(1), "_run": runs(2)})
+    rows = rows.withColumn("_last", F.concat(F.array(F.lit("")), "_run"))
+    rows = rows.withColumn("_one", F.explode(F.arrays_zip("_before", "_run", "_last")))
+    rows = rows.withColumn("found", F.col("_one._run")).where(F.col("found").rlike("[0-9]"))
+    before = F.translate(F.concat("_one._last", "_one._before"), ";&?{}()[]", "," * 9)
     length = F.length("found")
     covered = length - F.length(F.regexp_replace(F.lower("found"), "|".join(COMMON), ""))
-    own = F.lower(F.regexp_extract(F.get("_words", F.col("_at")), r"^(.*?)[:=]", 1))
+    own = F.lower(F.regexp_extract(F.concat(F.substring_index(before, ",", -1), "found"), r"^(.*?)[:=]", 1))
     return rows.withColumns({
         "word_no": F.col("_at"), "length": length.cast("double"),
         "changes": F.regexp_count("found", F.lit(_CHANGES)) / length,
@@ -41,7 +47,7 @@ def candidates(docs: DataFrame, text_col: str = "text", path_col: str = "source"
         "covered": covered / length,
         "path_words": F.split(F.lower(F.coalesce(F.col(path_col), F.lit(""))), r"[^a-z]+"),
         "near": F.array(own, word(-1), word(-2), word(1)),
-    }).drop("_words", "_at", text_col)
+    }).drop("_words", "_at", "_before", "_run", "_last", "_one", text_col)
 
 
 def fit(findings: DataFrame, text_col: str = "text", path_col: str = "source",

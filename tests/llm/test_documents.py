@@ -205,3 +205,10 @@ def test_secrets_are_told_from_look_alikes(frame):
     found = {r["doc_id"] for r in secrets.scan(cases.where("doc_id >= 200").drop("secret"), model).collect()}
     assert found == set(range(201, 300, 2))
     assert secrets.scan(frame(ODD), model).count() == 0
+
+
+def test_every_key_in_a_word_without_blanks_is_a_candidate(frame):
+    one, two = (hashlib.sha1(text).hexdigest() for text in (b"one", b"two"))  # made-up credentials
+    text = f'see {{"session_identifier":"v1","token":"{one}","private_access_key":"{two}"}} end'
+    rows = secrets.candidates(frame([(1, text)])).select("found", "word_no", F.col("near")[0]).collect()
+    assert {tuple(r) for r in rows} == {(one, 1, '"token"'), (two, 1, 'private_access_key"')}
