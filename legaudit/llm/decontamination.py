@@ -1,7 +1,8 @@
 """Documents that contain passages of a benchmark, also reworded ones.
 
 Passages are overlapping runs of words, described by TF-IDF weights of the rarest
-words of each benchmark item. A randomised singular value decomposition of the
+words of each benchmark item; a long item is searched for by the rarest words of each of
+its parts, so that a quote from anywhere in it is found. A randomised singular value decomposition of the
 passages' matrix gives a latent space: Spark adds up a small random sketch of the
 matrix over all passages, whose right singular vectors span its rows. Passages whose
 latent vector is close to an item's are candidates. A candidate counts if the longest
@@ -35,15 +36,24 @@ MIN_COSINE = 0.4
 #: Share of an item's words that must recur in order, without and with its answer.
 SHARE, SHARE_WITH_ANSWER = 0.8, 0.6
 SHORTEST_ITEM = 5
+#: Words of each part of a long item, and from one part to the next: whatever is long
+#: enough to count holds a whole part.
+PART = STRIDE // 3
+LEAST_QUOTE = int(SHARE_WITH_ANSWER * STRIDE)
+PART_STEP = LEAST_QUOTE - PART + 1
 
 
 @dataclass
 class Item:
-    """A benchmark item: its words, its answer's words, and its rarest words."""
+    """A benchmark item, or a part of a long one with the words around it.
+
+    ``part`` are the words of which the ``rarest`` are searched for.
+    """
 
     item_id: object
     words: list[bytes]
     answer: list[bytes]
+    part: list[bytes]
     rarest: list[bytes]
 
 
@@ -51,8 +61,13 @@ def _items(benchmark: DataFrame) -> list[Item]:
     out = []
     for item_id, text, answer in benchmark.collect():
         words = bare_words(text)
-        if len(words) >= SHORTEST_ITEM:
-            out.append(Item(item_id, words, bare_words(answer), []))
+        if len(words) > STRIDE:
+            for at in range(PART_STEP - 1, len(words) - LEAST_QUOTE + PART_STEP, PART_STEP):
+                first = max(0, min(at + PART // 2 - STRIDE, len(words) - 2 * STRIDE))
+                out.append(Item(item_id, words[first:first + 2 * STRIDE], bare_words(answer),
+                                words[at:at + PART], []))
+        elif len(words) >= SHORTEST_ITEM:
+            out.append(Item(item_id, words, bare_words(answer), words, []))
     return out
 
 
@@ -150,9 +165,9 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def _search(docs: DataFrame, items: list[Item], item_type: pa.DataType) -> DataFrame:
     """``id``, ``item``, ``start`` and ``share`` of passages that contain one of ``items``."""
-    seen = _frequencies(docs, {w for item in items for w in item.words})
+    seen = _frequencies(docs, {w for item in items for w in item.part})
     for item in items:
-        own = sorted(set(item.words), key=lambda w: (seen.get(w, 0), w))
+        own = sorted(set(item.part), key=lambda w: (seen.get(w, 0), w))
         item.rarest = own[:min(RAREST, max(4, len(own) // 2))]
     terms = {w: k for k, w in enumerate(sorted({w for item in items for w in item.rarest}))}
     most = max(seen.values(), default=0)
@@ -215,8 +230,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     found = []
     for block in range(blocks):
         items = _items(known.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block))
-        if items:
-            found.append(_search(docs, items, item_type))
+        for at in range(0, len(items), LATENT):
+            found.append(_search(docs, items[at:at + LATENT], item_type))
     if not found:
         found = [docs.limit(0).select("id", F.lit(None).cast(kind).alias("item"),
                                       F.lit(0).cast("bigint").alias("start"), F.lit(0.0).alias("share"))]

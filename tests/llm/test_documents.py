@@ -133,6 +133,14 @@ def test_benchmark_items_are_found_whole_and_reworded(frame, spark):
     assert decontamination.contaminated(frame(rows), benchmark.limit(0)).count() == 0
 
 
+def test_a_quote_from_a_long_benchmark_item_is_found(frame, spark):
+    item = prose(2000, 600)
+    rows = [(i, prose(i, 200)) for i in range(20)]
+    rows += [(100 + at, f"{prose(at, 30)} {' '.join(item.split()[at:at + 60])} {prose(at + 1, 40)}") for at in (0, 307, 540)]
+    found = decontamination.contaminated(frame(rows), spark.createDataFrame([(7, item)], "item_id bigint, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(100, 7), (407, 7), (640, 7)}
+
+
 def test_common_subsequence():
     assert decontamination.common_subsequence(list("abcbdab"), list("bdcaba")) == 4
     assert decontamination.common_subsequence(list("abc"), []) == 0
