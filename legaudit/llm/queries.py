@@ -6,10 +6,14 @@ operator's result over its whole table, with texts reduced to digests.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legaudit.llm import (byte_pairs, decontamination, line_dedup, near_duplicates, passages,
+from legaudit.llm import (byte_pairs, chat, decontamination, line_dedup, near_duplicates, passages,
                           token_counts, toxicity, vectors)
 
 
@@ -84,3 +88,52 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings that point the same way within a label."""
     return vectors.near_vectors(_read(spark, folder, "embeddings"))
+
+
+def _digest_conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each conversation of turns that come in order; holds one turn at a time."""
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    done, open_id, state = [], None, None
+
+    def closed() -> tuple:
+        n, turns, chars, loss, size = state
+        return open_id, n, turns.hexdigest(), chars, loss.hexdigest(), size
+
+    def rows() -> pa.RecordBatch:
+        columns = zip(*done) if done else [[]] * len(names)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+    for batch in batches:
+        for turn in zip(*batch.columns):
+            conv_id, role, text, reply, size = (value.as_py() for value in turn)
+            if state is None or conv_id != open_id:
+                if state:
+                    done.append(closed())
+                open_id, state = conv_id, [0, sha256(), 0, sha256(), 0]
+            state[0] += 1
+            state[1].update(f"{role}\n{text}\n".encode())
+            if reply is not None:
+                state[2] += len(reply)
+                state[3].update(reply.encode())
+            state[4] += size
+        yield rows()
+        done.clear()
+    if state:
+        done.append(closed())
+        yield rows()
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """What the formatted conversations hold, read back: turns, trainable text and size of each.
+
+    ``turns_sha256`` digests role, line break, text and line break of every turn in order,
+    ``loss_sha256`` all trainable text.
+    """
+    turns = chat.read_turns(chat.formatted_turns(conversations))
+    reply = chat.unescape(F.substring("piece", F.col("reply_start") + 1, F.col("reply_end") - F.col("reply_start")))
+    ordered = (turns.withColumns({"reply": reply, "size": F.char_length("piece").cast("long")})
+               .repartition("conv_id").sortWithinPartitions("conv_id", "start")
+               .select("conv_id", "role", "text", "reply", "size"))
+    return ordered.mapInArrow(_digest_conversations, "conv_id long, n_turns long, turns_sha256 string, "
+                              "loss_chars long, loss_sha256 string, formatted_chars long")
