@@ -4,9 +4,10 @@ Rows are leaves of a tree per group, in the order of their keys; the roots of th
 the leaves of one more tree. With a row's steps anyone can recompute the root from that row
 alone, so a saved manifest tells which rows of a copy were changed.
 
-Every level finds its siblings with one equi-join: each node computes the places of the other
-nodes of its run and sends them its digest. The first node of each run then emits the parent.
-Keys of the joins are (tree, place), so that a group with most of the rows is spread evenly.
+Every level is joined with itself: the later nodes of each run compute the place of its first
+node, which meets them by an equi-join and emits the parent. Keys of the joins are (tree,
+place), so that a group with most of the rows is spread evenly. The digests of a run are kept
+once, with its parent, and reach the leaves only where their steps are used.
 
 Digests are lower-case hexadecimal SHA-256 of text; inner nodes digest the concatenated text
 of their children's digests.
@@ -15,6 +16,7 @@ of their children's digests.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +27,27 @@ from legaudit.session import ensure_checkpoint_dir
 #: Children of an inner node; the last run of a level may have fewer, even one.
 FANOUT = 8
 
+#: Characters of a digest.
+_DIGEST = 64
+
 _STEPS = "array<struct<before:string,after:string>>"
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """The trees of a dataset, as tables that grow with its rows.
+
+    ``leaves``: ``tree``, ``place``, ``digest`` and ``key`` of every row. ``levels``: the inner
+    nodes from the bottom up, with the ``run`` of digests below each. ``groups``: for each tree
+    its ``height``, ``subroot``, the ``root`` of all and the ``steps`` between them.
+    """
+
+    key: str
+    leaves: DataFrame
+    levels: list[DataFrame]
+    groups: DataFrame
+
+
 def leaf_digest(*columns: Column | str) -> Column:
     """The digest of a row's values: each its length in bytes, ``:`` and its text; ``-`` for null."""
     values = [F.col(c) if isinstance(c, str) else c for c in columns]
@@ -50,105 +70,96 @@ def siblings_digest(steps: Column | str = "steps") -> Column:
         steps, lambda step: F.concat(step["before"], step["after"])), ""), 256)
 
 
-def _with_siblings(nodes: DataFrame) -> DataFrame:
-    """Nodes with the joined digests of their run's nodes ``before`` and ``after`` them."""
-    slot = F.col("from") % FANOUT
-    sent = (nodes.select("tree", F.col("place").alias("from"), "digest",
-                         F.explode(F.sequence(F.lit(1), F.lit(FANOUT - 1))).alias("shift"))
-            .withColumn("place", F.col("from") - slot + (slot + F.col("shift")) % FANOUT))
-    near = sent.groupBy("tree", "place").agg(
-        F.sort_array(F.collect_list(F.struct("from", "digest"))).alias("siblings"))
-
-    def joined(side) -> Column:
-        kept = F.filter("siblings", lambda sibling: side(sibling["from"], F.col("place")))
-        return F.coalesce(F.array_join(F.transform(kept, lambda sibling: sibling["digest"]), ""), F.lit(""))
-
-    return nodes.join(near, ["tree", "place"], "left").select(
-        *nodes.columns, joined(lambda a, b: a < b).alias("before"), joined(lambda a, b: a > b).alias("after"))
-
-
 def _climb(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """All levels under the roots of the trees, and each tree's root as ``tree`` and ``digest``.
-
-    ``leaves`` has ``tree``, ``place`` (from 0), ``digest`` and ``key``.
-    """
+    """The inner levels above ``leaves``, and each tree's ``height`` and root ``digest``."""
     top = leaves.agg(F.max("place")).first()[0] or 0
-    levels, nodes = [], leaves
-    while top:
-        level = _with_siblings(nodes).checkpoint()
-        levels.append(level)
-        # A first node without siblings is its tree's root and has no parent.
-        nodes = level.where((F.col("place") % FANOUT == 0) & ((F.col("place") > 0) | (F.col("after") != ""))).select(
-            "tree", (F.col("place") / FANOUT).cast("long").alias("place"),
-            F.sha2(F.concat("digest", "after"), 256).alias("digest"), F.lit(None).cast("string").alias("key"))
+    slot, alone = F.col("place") % FANOUT, (F.col("place") == 0) & F.col("others").isNull()
+    levels, roots, nodes = [], None, leaves
+    while True:
+        others = nodes.where(slot > 0).groupBy("tree", (F.col("place") - slot).alias("place")).agg(
+            F.sort_array(F.collect_list(F.struct(slot.alias("slot"), "digest"))).alias("others"))
+        firsts = nodes.where(slot == 0).select("tree", "place", "digest").join(
+            others, ["tree", "place"], "left").checkpoint()
+        found = firsts.where(alone).select("tree", F.lit(len(levels)).alias("height"), "digest")
+        roots = found if roots is None else roots.unionByName(found)
+        if not top:
+            return levels, roots
+        run = F.concat("digest", F.coalesce(F.array_join("others.digest", ""), F.lit("")))
+        nodes = firsts.where(~alone).select(
+            "tree", F.expr(f"place div {FANOUT}").alias("place"), F.sha2(run, 256).alias("digest"), run.alias("run"))
+        levels.append(nodes)
         top //= FANOUT
-    levels.append(nodes.withColumns({"before": F.lit(""), "after": F.lit("")}).checkpoint())
-    whole = (F.col("place") == 0) & (F.col("after") == "")
-    roots = [level.where(whole).select("tree", "digest") for level in levels]
-    out = roots[0]
-    for more in roots[1:]:
-        out = out.unionByName(more)
-    return levels, out
 
 
-def _descend(levels: list[DataFrame], above: DataFrame) -> DataFrame:
-    """Leaves with the columns of ``above`` (one row per ``tree``) and their ``steps`` to the end.
-
-    ``above`` has ``steps`` that lead from a tree's root further up.
-    """
-    whole = (F.col("place") == 0) & (F.col("after") == "")
-    carried = [name for name in above.columns if name not in ("tree", "steps")]
-    known = None
-    for level in reversed(levels):
-        out = level.where(whole).join(above, "tree")
-        if known is not None:
-            parents = known.select("tree", F.col("place").alias("parent"), "steps", *carried)
-            below = level.where(~whole).withColumn("parent", (F.col("place") / FANOUT).cast("long"))
-            step = F.array(F.struct("before", "after")).cast(_STEPS)
+def _descend(leaves: DataFrame, levels: list[DataFrame], groups: DataFrame) -> DataFrame:
+    """Leaves with the columns of ``groups``, whose ``steps`` are extended down to each leaf."""
+    carried = [name for name in groups.columns if name not in ("tree", "height", "steps")]
+    parents = None
+    for height, level in reversed(list(enumerate([leaves, *levels]))):
+        out = level.where(F.col("place") == 0).join(groups.where(F.col("height") == height).drop("height"), "tree")
+        if parents is not None:
+            before = F.col("parent_run").substr(F.lit(1), F.col("slot") * _DIGEST)
+            after = F.col("parent_run").substr((F.col("slot") + 1) * _DIGEST + 1, F.lit(FANOUT * _DIGEST))
+            step = F.array(F.struct(before.alias("before"), after.alias("after"))).cast(_STEPS)
+            below = level.withColumns({"parent": F.expr(f"place div {FANOUT}"), "slot": (F.col("place") % FANOUT).cast("int")})
             out = out.unionByName(below.join(parents, ["tree", "parent"]).withColumn(
-                "steps", F.concat(step, "steps")).drop("parent"))
-        known = out.select("tree", "place", "digest", "key", "steps", *carried)
-    return known
+                "steps", F.concat(step, "steps")).drop("parent", "slot", "parent_run"))
+        parents = out
+        if height:
+            parents = out.select("tree", F.col("place").alias("parent"), F.col("run").alias("parent_run"),
+                                 "steps", *carried)
+    return parents
 
 
 def _placed(leaves: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Leaves with their ``place`` in their ``tree``, counted over balanced ranges."""
+    """Leaves with their ``place`` in their ``tree``, from 0, counted over balanced ranges."""
     return prefix_aggregate(leaves.withColumn("one", F.lit(1).cast("long")), ["tree"], order_by, "one",
-                            "place", inclusive=False, bucket="range").drop("one")
+                            "place", inclusive=False, bucket="range").drop("one").checkpoint()
 
 
-def manifest(docs: DataFrame, columns: Sequence[str], key: str = "doc_id", group: str = "lang") -> DataFrame:
-    """Every row's ``leaf``, the ``subroot`` of its group, the ``root`` of all, and its ``steps``.
+def manifest(docs: DataFrame, columns: Sequence[str], key: str = "doc_id", group: str = "lang") -> Manifest:
+    """The manifest of a dataset; ``columns`` are what a leaf covers, others are not read.
 
-    ``columns`` are what a leaf covers; others are not read. Leaves of a group ascend by
-    ``key`` (null first), those with equal keys by digest; groups ascend by the UTF-8 bytes of
-    their names, null first. Each of the ``steps`` from leaf to root has the joined digests of
-    the siblings ``before`` and ``after``. Repeated rows each have a leaf. No rows, no manifest.
+    Leaves of a group ascend by ``key`` (null first), those with equal keys by digest; groups
+    ascend by the UTF-8 bytes of their names, null first. Repeated rows each have a leaf. A
+    dataset without rows has a manifest without leaves.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     tree = F.coalesce(F.concat(F.lit("+"), F.col(group).cast("string")), F.lit(""))  # null first
-    leaves = docs.select(tree.alias("tree"), F.col(key).alias("key"), leaf_digest(*columns).alias("digest"))
-    levels, subroots = _climb(_placed(leaves, ["key", "digest"]).select(
-        "tree", "place", "digest", "key"))
-    groups = _placed(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("key"), "digest"), ["key"])
-    upper, root = _climb(groups.select("tree", "place", "digest", "key"))
-    above = _descend(upper, root.select("tree", F.col("digest").alias("root"), F.array().cast(_STEPS).alias("steps")))
-    above = above.select(F.col("key").alias("tree"), F.col("digest").alias("subroot"), "root", "steps").checkpoint()
-    return _descend(levels, above).select(
-        F.col("key").alias(key), F.col("digest").alias("leaf"), "subroot", "root", "steps")
+    leaves = _placed(docs.select(tree.alias("tree"), F.col(key).alias("key"),
+                                 leaf_digest(*columns).alias("digest")), ["key", "digest"])
+    levels, subroots = _climb(leaves)
+    groups = _placed(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("key"), "height", "digest"), ["key"])
+    upper, root = _climb(groups)
+    root = root.select("tree", "height", F.col("digest").alias("root"),
+                       F.array().cast(_STEPS).alias("steps"))
+    groups = _descend(groups.withColumnRenamed("height", "own_height"), upper, root).select(
+        F.col("key").alias("tree"), F.col("own_height").alias("height"), F.col("digest").alias("subroot"),
+        "root", "steps")
+    return Manifest(key, leaves, levels, groups.checkpoint())
+
+
+def proofs(saved: Manifest) -> DataFrame:
+    """Every row's key, ``leaf``, ``subroot``, ``root`` and ``steps`` from leaf to root.
+
+    Each step has the joined digests of the siblings ``before`` and ``after``.
+    """
+    return _descend(saved.leaves, saved.levels, saved.groups).select(
+        F.col("key").alias(saved.key), F.col("digest").alias("leaf"), "subroot", "root", "steps")
 
 
-def verify(saved: DataFrame, docs: DataFrame, columns: Sequence[str], key: str = "doc_id") -> DataFrame:
-    """A saved manifest with the ``folded_root`` of each row as ``docs`` has it now, and ``verified``.
+def verify(saved: Manifest, docs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The :func:`proofs` with the ``folded_root`` of each row as ``docs`` has it, and ``verified``.
 
     ``verified`` is false for changed and for missing rows. Rows with equal keys are compared in
     the order of their digests. Rows that the manifest does not know are not returned.
     """
-    now = docs.select(F.col(key).alias("now_key"), leaf_digest(*columns).alias("now"))
     copy = "row_number() over (partition by {0} order by {1})"
+    now = docs.select(F.col(saved.key).alias("now_key"), leaf_digest(*columns).alias("now"))
     now = now.withColumn("now_copy", F.expr(copy.format("now_key", "now")))
-    saved = saved.withColumn("copy", F.expr(copy.format(key, "leaf")))
-    both = saved.join(now, F.col(key).eqNullSafe(F.col("now_key")) & (F.col("copy") == F.col("now_copy")), "left")
-    return (both.withColumn("folded_root", fold("now"))
-            .withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
-            .drop("now_key", "now_copy", "now", "copy"))
+    same = F.col("key").eqNullSafe(F.col("now_key")) & (F.col("copy") == F.col("now_copy"))
+    leaves = saved.leaves.withColumn("copy", F.expr(copy.format("key", "digest"))).join(now, same, "left")
+    return (_descend(leaves.drop("copy", "now_key", "now_copy"), saved.levels, saved.groups)
+            .withColumn("folded_root", fold("now"))
+            .select(F.col("key").alias(saved.key), F.col("digest").alias("leaf"), "subroot", "root", "steps",
+                    "folded_root", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified")))
