@@ -11,6 +11,9 @@ left, and the one it falls into, counted from the right. All other grams of the
 equal and stand in the same places. For each place that an edit can have, a word is listed
 under the grams that such an edit leaves alone; near words meet in such a list, and an edit
 distance confirms them. Lists stay short, as their words differ in three letters at most.
+
+The very long runs of letters that corpora hold would stand in as many lists as they have
+letters. They are listed by their first and last half only, one of which an edit leaves alone.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from operator import itemgetter
 
 import pyarrow as pa
@@ -34,6 +37,9 @@ WORD = re.compile("[A-Za-zÀ-ÿ]+")
 #: A letter is common if it occurs more often than this share of the number of words.
 COMMON = 0.3
 
+#: Letters from which on a word is listed by its halves.
+LONG = 64
+
 #: Distinct words that a task counts before it hands the counts on.
 WORDS_AT_ONCE = 200_000
 
@@ -88,7 +94,11 @@ def gram_ends(word: str, common: frozenset[str]) -> list[int]:
     return ends
 
 
-def edit_lists(word: str, common: frozenset[str]) -> tuple[set[int], set[int]]:
+def _named(names: Iterable[str]) -> list[int]:
+    return [xxhash.xxh3_64_intdigest(name) - 2**63 for name in names]
+
+
+def edit_lists(word: str, common: frozenset[str]) -> tuple[list[int], list[int]]:
     """The lists a word stands in: for a letter replaced or deleted, and for one inserted.
 
     A list is named by the grams before and after the edit and by the letters in between,
@@ -99,38 +109,69 @@ def edit_lists(word: str, common: frozenset[str]) -> tuple[set[int], set[int]]:
     right = [size - end for end in reversed(gram_ends(word[::-1], common))]
     changed = {(left[at], right[at + 1], right[at + 1] - left[at]) for at in range(size)}
     grown = {(left[at], right[at], right[at] - left[at] + 1) for at in range(size + 1)}
-    return tuple({xxhash.xxh3_64_intdigest(f"{word[:a]}\0{width}\0{word[b:]}") - 2**63
-                  for a, b, width in places} for places in (changed, grown))
+    return tuple(_named(f"{word[:a]}\0{width}\0{word[b:]}" for a, b, width in places)
+                 for places in (changed, grown))
 
 
-def near_words(words: DataFrame) -> DataFrame:
-    """Every pair of near words, once: ``a`` and ``b`` with their counts ``a_n`` and ``b_n``.
+def half_lists(word: str) -> list[int]:
+    """The lists of a long word: its first and its last half, for each length a near word may have.
 
-    ``words`` has one row per ``word`` with its count ``n``.
+    A half is the largest power of two that fits twice into the longer of two near words.
     """
-    common = common_letters(words)
+    halves = {1 << size.bit_length() - 2 for size in (len(word), len(word) + 1)}
+    return _named(name for half in halves for name in (f"{half}<{word[:half]}", f"{half}>{word[-half:]}"))
+
+
+def one_edit_apart(a: str, b: str) -> bool:
+    """Whether one inserted, deleted or replaced code point turns ``a`` into ``b``, in linear time."""
+    if a == b or abs(len(a) - len(b)) > 1:
+        return False
+    low, high = 0, min(len(a), len(b))
+    while low < high:  # the length of the common beginning
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return a[low + (len(a) >= len(b)):] == b[low + (len(b) >= len(a)):]
+
 
-    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _listed(words: DataFrame, lists_of: Callable[[str], tuple[list[int], list[int]]]) -> DataFrame:
+    """Every pair of ``a < b`` that meet in a list, with their counts; two ``grown`` words don't meet."""
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
-                part, rows, lists, changed = batch.slice(at, 1000), [], [], []
-                for row, word in enumerate(part.column(0).to_pylist()):
-                    for kind, names in zip((True, False), edit_lists(word, common)):
-                        rows += [row] * len(names)
+                part, places, lists, changed = batch.slice(at, 1000), [], [], []
+                for place, word in enumerate(part.column(0).to_pylist()):
+                    for kind, names in zip((True, False), lists_of(word)):
+                        places += [place] * len(names)
                         lists += names
                         changed += [kind] * len(names)
-                out = part.take(pa.array(rows, pa.int32()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(lists, pa.int64()), *out.columns, pa.array(changed, pa.bool_())],
-                    ["list", "word", "n", "changed"])
+                    [pa.array(lists, pa.int64()), *part.take(pa.array(places, pa.int32())).columns,
+                     pa.array(changed, pa.bool_())], ["list", "word", "n", "changed"])
 
-    lists = words.select("word", "n").mapInArrow(listed, "list long, word string, n long, changed boolean")
+    lists = words.select("word", "n").mapInArrow(rows, "list long, word string, n long, changed boolean")
     a, b = (lists.select("list", F.col("word").alias(x), F.col("n").alias(f"{x}_n"),
                          F.col("changed").alias(f"{x}_changed")) for x in "ab")
-    met = a.join(b, "list").where(
-        (F.col("a") < F.col("b")) & (F.col("a_changed") | F.col("b_changed"))
-        & (F.levenshtein("a", "b", 1) == 1))
-    return met.groupBy("a", "b").agg(F.first("a_n").alias("a_n"), F.first("b_n").alias("b_n"))
+    met = a.join(b, "list").where((F.col("a") < F.col("b")) & (F.col("a_changed") | F.col("b_changed")))
+    return met.select("a", "b", "a_n", "b_n")
+
+
+def near_words(words: DataFrame) -> DataFrame:
+    """Every pair of near words, once: ``a`` and ``b`` with their counts ``a_n`` and ``b_n``.
+
+    ``words`` has one row per ``word`` with its count ``n``.
+    """
+    common, size = common_letters(words), F.char_length("word")
+    pairs = _listed(words.where(size <= LONG), lambda word: edit_lists(word, common)).where(
+        F.levenshtein("a", "b", 1) == 1)
+
+    def confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([one_edit_apart(a.as_py(), b.as_py()) for a, b in zip(
+                batch.column(0), batch.column(1))], pa.bool_()))
+
+    long = _listed(words.where(size >= LONG), lambda word: (half_lists(word), []))
+    pairs = pairs.unionByName(long.mapInArrow(confirmed, long.schema))
+    return pairs.groupBy("a", "b").agg(F.first("a_n").alias("a_n"), F.first("b_n").alias("b_n"))
 
 
 def roots(forms: DataFrame, ratio: int) -> DataFrame:
