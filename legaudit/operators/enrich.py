@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legaudit.functions.expressions import city_label, match_key
+from legaudit.session import ensure_checkpoint_dir
 
 
 def dedup_orders(orders: DataFrame) -> DataFrame:
@@ -21,6 +22,16 @@ def dedup_orders(orders: DataFrame) -> DataFrame:
     return orders.dropDuplicates(["order_number"])
 
 
+def settled_orders(orders: DataFrame) -> DataFrame:
+    """:func:`dedup_orders`, saved, for joins with legs of the whole history.
+
+    Many legs carry one order id (0 stands for none). Adaptive execution splits such a key, but
+    not while an aggregate stands between the shuffle and the join.
+    """
+    ensure_checkpoint_dir(orders.sparkSession)
+    return dedup_orders(orders).checkpoint()
+
+
 def city_labels(cities: DataFrame) -> DataFrame:
     """``city_id`` with its label ``name, state`` (NULL if a part is NULL)."""
     return cities.select("city_id", city_label("city_name", "state").alias("label"))
@@ -42,15 +53,9 @@ def join_tractor_branch(legs: DataFrame, tractors: DataFrame,
     return legs.join(side, "tractor_id", how)
 
 
-def join_order_number(legs: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add ``order_number``: the leg's order id if that order exists, else NULL."""
-    known = orders.select(F.col("order_number")).distinct()
-    return legs.join(known, legs["order_id"] == known["order_number"], "left")
-
-
 def join_orders(legs: DataFrame, orders: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Add ``order_number`` and the listed order columns (deduplicated orders)."""
-    side = dedup_orders(orders).select("order_number", *columns)
+    """Add ``order_number`` and the listed columns of ``orders``, which has one row per order."""
+    side = orders.select("order_number", *columns)
     return legs.join(side, legs["order_id"] == side["order_number"], "left")
 
 

@@ -30,11 +30,6 @@ def filter_status(legs: DataFrame, status: str = COMPLETED) -> DataFrame:
     return legs.where(is_completed("status", status))
 
 
-def filter_branches(df: DataFrame, branches: Iterable[str], col: str = "branch") -> DataFrame:
-    """Rows whose branch code is exactly one of ``branches``."""
-    return df.where(F.col(col).isin(list(branches)))
-
-
 def filter_drivers(legs: DataFrame, drivers: Iterable[str] | None = None) -> DataFrame:
     """Legs of the listed drivers (ids match exactly); all legs when ``None``."""
     if drivers is None:

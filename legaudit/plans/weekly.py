@@ -15,7 +15,7 @@ it is partitioned by driver, week and day.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,11 +31,13 @@ from legaudit.functions.expressions import (
 )
 from legaudit.operators.enrich import (
     city_labels,
+    dedup_orders,
     join_city,
     join_fleet_manager,
     join_lane_miles,
     join_orders,
     join_tractor_branch,
+    settled_orders,
 )
 from legaudit.operators.ordering import number_rows
 from legaudit.operators.scope import filter_drivers, filter_period, filter_status
@@ -61,57 +63,40 @@ def _as_date(value: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
 
 
-def annotate(
-    tables: FleetTables,
-    week: tuple[dt.date, dt.date] | None = None,
-    branches: Iterable[str] = DEFAULT_BRANCHES,
-    status: str = COMPLETED,
-    drivers: Iterable[str] | None = None,
-    per_week: bool = True,
-    split: str | None = None,
-) -> DataFrame:
-    """In-scope legs with their labels, next in-scope leg and gap markers.
+def in_scope(tables: FleetTables, legs: DataFrame, orders: DataFrame,
+             branches: Iterable[str] = DEFAULT_BRANCHES, status: str = COMPLETED,
+             drivers: Iterable[str] | None = None) -> DataFrame:
+    """The audited ones of ``legs``, with week, branch, place labels and order columns.
 
-    ``week`` limits the audit to those days (any span of whole days); ``None``
-    audits the whole history. With ``per_week`` legs pair only within their
-    own Sunday-to-Saturday week, as each weekly run sees them; without it a
-    driver's legs pair across the whole span. ``split`` chooses how each
-    driver's sequence is spread over tasks: ``"day"`` buckets (the default) or
-    ``"range"``, balanced ranges that also split many legs at one time, at the
-    cost of a checkpoint. All leg columns are kept, plus ``week_start``,
-    ``branch``, ``start_city``, ``end_city``, the order columns,
-    ``next_leg_id``, ``next_order_id``, ``is_gap``, ``missing_order``,
-    ``missing_start`` and ``missing_end``.
+    ``orders`` has one row per order.
     """
-    mode = split or "day"
-    legs = tables.legs
-    if week is not None:
-        legs = filter_period(legs, week[0], week[1])
     legs = filter_drivers(filter_status(legs, status), drivers)
     legs = join_tractor_branch(legs, tables.tractors, branches)
     legs = legs.withColumn("week_start", week_start_of("start_ts"))
     labels = city_labels(tables.cities)
     legs = join_city(legs, labels, "start_city_id", "start_city")
     legs = join_city(legs, labels, "end_city_id", "end_city")
-    orders = tables.freight_orders
-    if week is not None:
-        # A run needs only the orders its legs carry: narrowing the order table
-        # by the (few) order ids of the period's legs keeps a daily run from
-        # deduplicating and shuffling the whole order history.
-        ids = legs.select(F.col("order_id").alias("_oid")).where(F.col("_oid").isNotNull())
-        orders = orders.join(ids.distinct(), orders["order_number"] == F.col("_oid"), "left_semi")
-    legs = join_orders(legs, orders, ORDER_COLUMNS)
+    return join_orders(legs, orders, ORDER_COLUMNS)
+
+
+def mark_gaps(legs: DataFrame, keys: Sequence[str], split: str = "day",
+              carry: Mapping[str, str] | None = None) -> DataFrame:
+    """Add the next leg of each leg of :func:`in_scope` and the gap markers.
+
+    Legs pair where all ``keys`` are equal. ``carry`` names more columns to take from the
+    next leg.
+    """
     paired = next_in_sequence(
         legs,
-        keys=["driver_id", "week_start"] if per_week else ["driver_id"],
+        keys=keys,
         order_by=["start_ts", "leg_id"],
         carry={
             "next_leg_id": "leg_id",
             "next_start_city": "start_city",
             "next_order_number": "order_number",
             "next_order_id": "order_id",
-        },
-        bucket="range" if mode == "range" else day_bucket("start_ts"),
+        } | dict(carry or {}),
+        bucket="range" if split == "range" else day_bucket("start_ts"),
     )
     gap = F.col("is_gap")
     return (
@@ -123,6 +108,47 @@ def annotate(
     )
 
 
+def annotate(
+    tables: FleetTables,
+    week: tuple[dt.date, dt.date] | None = None,
+    branches: Iterable[str] = DEFAULT_BRANCHES,
+    status: str = COMPLETED,
+    drivers: Iterable[str] | None = None,
+    per_week: bool = True,
+    split: str | None = None,
+    carry: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """In-scope legs with their labels, next in-scope leg and gap markers.
+
+    ``week`` limits the audit to those days (any span of whole days); ``None``
+    audits the whole history. With ``per_week`` legs pair only within their
+    own Sunday-to-Saturday week, as each weekly run sees them; without it a
+    driver's legs pair across the whole span. ``split`` chooses how each
+    driver's sequence is spread over tasks: ``"day"`` buckets (the default) or
+    ``"range"``, balanced ranges that also split many legs at one time, at the
+    cost of a checkpoint. All leg columns are kept, plus ``week_start``,
+    ``branch``, ``start_city``, ``end_city``, the order columns,
+    ``next_leg_id``, ``next_order_id``, ``is_gap``, ``missing_order``,
+    ``missing_start`` and ``missing_end``; ``carry`` adds more columns of the next leg.
+    """
+    legs, orders = tables.legs, tables.freight_orders
+    if week is None:
+        orders = settled_orders(orders)
+    else:
+        legs = filter_period(legs, week[0], week[1])
+        # A run needs only the orders its legs carry: narrowing the order table
+        # by the (few) order ids of the period's legs keeps a daily run from
+        # deduplicating and shuffling the whole order history.
+        scoped = join_tractor_branch(filter_drivers(filter_status(legs, status), drivers),
+                                     tables.tractors, branches)
+        ids = scoped.select(F.col("order_id").alias("_oid")).where(F.col("_oid").isNotNull())
+        orders = dedup_orders(
+            orders.join(ids.distinct(), orders["order_number"] == F.col("_oid"), "left_semi"))
+    legs = in_scope(tables, legs, orders, branches, status, drivers)
+    return mark_gaps(legs, ["driver_id", "week_start"] if per_week else ["driver_id"],
+                     split or "day", carry)
+
+
 def actionable(missing_order: str = "missing_order") -> Column:
     """A gap whose next order is known and not 0: the only kind the summary lists."""
     c = F.col(missing_order)

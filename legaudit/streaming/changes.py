@@ -30,7 +30,7 @@ from legaudit.operators.changes import (
     change_summary,
     fold_summaries,
 )
-from legaudit.schema import LEG_CHANGES, TABLES
+from legaudit.schema import TABLES
 from legaudit.session import ensure_checkpoint_dir
 from legaudit.sources.report_io import output_path, read_table, write_table
 from legaudit.sources.tables import load_tables, table_path
@@ -41,18 +41,18 @@ STREAM_LEGS_COLUMNS = [
 ]
 
 
-def read_change_stream(spark: SparkSession, location: str, files_per_batch: int | None = None
-                       ) -> DataFrame:
-    """The change feed as a stream of Parquet files, with its declared schema."""
-    reader = spark.readStream.schema(LEG_CHANGES)
+def read_stream(spark: SparkSession, location: str, name: str, files_per_batch: int | None = None
+                ) -> DataFrame:
+    """Extract ``name`` as a stream of Parquet files, with its declared schema."""
+    reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(location, "leg_changes")
+    path = table_path(location, name)
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" not in local and os.path.isfile(local):
         # A single-file extract: watch its folder for files of that name.
-        folder, name = os.path.split(local)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+        folder, file = os.path.split(local)
+        return reader.option("pathGlobFilter", file).parquet(folder)
     return reader.parquet(path)
 
 
@@ -78,7 +78,7 @@ def stream_change_counts_daily(spark: SparkSession, location: str,
     """Changes and legs per day and operation from the change feed read as a stream."""
     ensure_checkpoint_dir(spark)
     root = output_path(spark, "change_counts_stream", output, location)
-    append_changes(read_change_stream(spark, location), root)
+    append_changes(read_stream(spark, location, "leg_changes"), root)
     unique = spark.read.parquet(f"{root}/changes").dropDuplicates(["change_id"])
     return daily_counts(unique)
 
@@ -120,7 +120,7 @@ def stream_leg_changes_merge(spark: SparkSession, location: str,
     """
     ensure_checkpoint_dir(spark)
     root = output_path(spark, "legs_stream_merge", output, location)
-    run_change_fold(spark, read_change_stream(spark, location, files_per_batch), root)
+    run_change_fold(spark, read_stream(spark, location, "leg_changes", files_per_batch), root)
     summary = folded_summary(spark, root)
     legs = load_tables(spark, location).legs
     path = f"{root}/legs/run={uuid.uuid4().hex}"

@@ -70,14 +70,14 @@ def test_backfill_of_weeks_without_gaps(spark, sf001, tmp_path):
     legs = legs.set_column(legs.column_names.index("status"), "status", canceled)
     pq.write_table(legs, source / "legs.parquet")
     # What a job left that stopped between saving its weeks and listing them.
-    jobs._weekly_summaries(load_tables(spark, sf001), [dt.date(2025, 2, 16)]).write.partitionBy(
+    jobs.weekly_summaries(load_tables(spark, sf001), [dt.date(2025, 2, 16)]).write.partitionBy(
         "week_start").parquet(str(out / "data" / "job=stopped"))
     weeks = jobs.backfill_weekly_reports(spark, str(source), output=str(out)).collect()
     assert len(weeks) >= 12 and all(r["summary_rows"] == 0 for r in weeks)
 
 
 def test_backfill_numbers_each_week_as_its_own_report(spark, sf001):
-    rows = jobs._weekly_summaries(load_tables(spark, sf001), [dt.date(2025, 2, 9), dt.date(2025, 2, 16)])
+    rows = jobs.weekly_summaries(load_tables(spark, sf001), [dt.date(2025, 2, 9), dt.date(2025, 2, 16)])
     week = rows.where("week_start = DATE'2025-02-16'").drop("week_start")
     assert sorted(week.collect()) == sorted(
         weekly.weekly_gap_summary(spark, sf001, as_of="2025-02-19").collect())
@@ -97,3 +97,12 @@ def test_csv_export_reads_back_equal(spark, sf001, tmp_path):
     assert sorted(back.collect()) == sorted(weekly.weekly_gap_summary(spark, sf001).collect())
     detail = spark.read.option("header", "true").csv(f"{out}/detail")
     assert detail.columns[0] == "branch"
+
+
+def test_csv_export_under_the_headings_operations_know(spark, sf001, tmp_path):
+    out = str(tmp_path / "csv")
+    back = jobs.export_report_csv(spark, sf001, output=out, headers="report")
+    assert sorted(back.collect()) == sorted(weekly.weekly_gap_summary(spark, sf001).collect())
+    detail = spark.read.option("header", "true").csv(f"{out}/detail")
+    assert len(detail.columns) == 29
+    assert {"Tractor Branch", "P/U Date", "Ref#", "MissingEnd"} <= set(detail.columns)

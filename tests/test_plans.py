@@ -63,3 +63,28 @@ def test_audit_of_merged_legs_reads_only_its_week(spark, sf001):
     assert scans
     for scan in scans:
         assert "GreaterThanOrEqual(start_ts" in scan and "LessThan(start_ts" in scan
+
+
+def test_legs_without_an_order_are_split_among_tasks(spark, tmp_path):
+    """Half of the made-up legs carry order 0; the join with all orders must not give them to one task."""
+    from legaudit.operators.enrich import join_orders, settled_orders
+
+    spark.range(200_000).selectExpr("id as leg_id", "if(id % 2 = 0, 0, id) as order_id", "uuid() as note").write.parquet(
+        str(tmp_path / "legs"))
+    spark.range(100_000).selectExpr("id as order_number", "uuid() as bill_to").write.parquet(str(tmp_path / "orders"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        orders = settled_orders(spark.read.parquet(str(tmp_path / "orders")))
+        joined = join_orders(spark.read.parquet(str(tmp_path / "legs")), orders, ["bill_to"])
+        assert len(joined.collect()) == 200_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
