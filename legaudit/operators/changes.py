@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from legaudit.functions.expressions import is_completed
 from legaudit.schema import CHANGE_COLUMNS, LEGS
 
 #: Operations a change row may carry, compared exactly.
@@ -96,3 +97,44 @@ def quarantine_changes(changes: DataFrame, legs: DataFrame) -> DataFrame:
               .when(F.col("op").isin("U", "D") & F.col("_known").isNull(),
                     F.lit("unknown_leg")))
     return rows.withColumn("reason", reason).drop("_known")
+
+
+def extract_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The change feed between two extracts of the legs: one row per leg that differs.
+
+    ``D`` for a leg that only the old extract holds, with its old values; ``I`` for one that
+    only the new extract holds, or that differs in a column an update cannot set; else ``U``.
+    Values compare exactly, NULL equals NULL. ``changed_at`` is the new ``updated_at``, and
+    ``changed_columns`` names what differs where both extracts hold the leg.
+    """
+    names = [field.name for field in LEGS.fields if field.name != "leg_id"]
+
+    def rows(df: DataFrame, side: str) -> DataFrame:
+        return df.select("leg_id", F.struct(*names).alias(side))
+
+    both = rows(old, "old").join(rows(new, "new"), "leg_id", "full_outer")
+    both = both.where(~F.col("old").eqNullSafe(F.col("new")))
+    paired = F.col("old").isNotNull() & F.col("new").isNotNull()
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")), F.lit(name)) for name in sorted(names)]))
+    fixed = [F.lit(name) for name in names if name not in CHANGE_COLUMNS and name != "updated_at"]
+    op = (F.when(F.col("new").isNull(), F.lit("D"))
+          .when(~paired | F.arrays_overlap(changed, F.array(*fixed)), F.lit("I")).otherwise(F.lit("U")))
+    return both.select(
+        "leg_id", op.alias("op"), F.col("new.updated_at").alias("changed_at"),
+        *[F.when(F.col("new").isNull(), F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name)
+          for name in CHANGE_COLUMNS],
+        F.when(paired, changed).alias("changed_columns"))
+
+
+def check_legs(legs: DataFrame, cities: DataFrame) -> DataFrame:
+    """Every leg with the first ``reason`` it breaks basic consistency, or NULL.
+
+    ``end_before_start``; ``no_end``: completed without an end time; ``unknown_start_city``.
+    """
+    known = cities.select(F.col("city_id").alias("_city")).distinct()
+    reason = (F.when(F.col("end_ts") < F.col("start_ts"), F.lit("end_before_start"))
+              .when(is_completed() & F.col("end_ts").isNull(), F.lit("no_end"))
+              .when(F.col("_city").isNull(), F.lit("unknown_start_city")))
+    return (legs.join(known, F.col("start_city_id") == F.col("_city"), "left")
+            .withColumn("reason", reason).drop("_city"))

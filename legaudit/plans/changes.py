@@ -11,12 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legaudit.functions.expressions import is_completed, reporting_week
+from legaudit.functions.expressions import reporting_week
 from legaudit.operators.changes import (
     OPS,
     applicable,
     apply_summary,
     change_summary,
+    check_legs,
+    extract_differences,
     merge_changes,
     quarantine_changes,
 )
@@ -125,13 +127,8 @@ def validate_leg_changes(spark: SparkSession, location: str, output: str | None
 def validate_legs(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Quarantine legs that break basic consistency; save clean and rejected legs."""
     tables = load_tables(spark, location)
-    cities = tables.cities.select(F.col("city_id").alias("_city")).distinct()
-    legs = tables.legs.join(cities, F.col("start_city_id") == F.col("_city"), "left")
-    reason = (F.when(F.col("end_ts") < F.col("start_ts"), F.lit("end_before_start"))
-              .when(is_completed() & F.col("end_ts").isNull(), F.lit("no_end"))
-              .when(F.col("_city").isNull(), F.lit("unknown_start_city")))
     ensure_checkpoint_dir(spark)
-    checked = legs.withColumn("reason", reason).drop("_city").checkpoint()
+    checked = check_legs(tables.legs, tables.cities).checkpoint()
     root = output_path(spark, "legs_checked", output, location)
     write_table(checked.where(F.col("reason").isNull()).drop("reason"), f"{root}/clean")
     write_table(checked.where(F.col("reason").isNotNull()).select("leg_id", "reason"),
@@ -139,6 +136,15 @@ def validate_legs(spark: SparkSession, location: str, output: str | None = None)
     return read_table(spark, f"{root}/quarantine")
 
 
+def derive_leg_changes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Save the change feed between the stored legs and a later extract, here the merged legs."""
+    tables = load_tables(spark, location)
+    later = merge_changes(tables.legs, tables.leg_changes)
+    path = output_path(spark, "leg_changes_derived", output, location)
+    write_table(extract_differences(tables.legs, later), path)
+    return read_table(spark, path)
+
+
 def current_gap_summary(spark: SparkSession, location: str,
                         as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """The weekly summary on legs after the change feed: the gaps still open."""

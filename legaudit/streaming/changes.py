@@ -32,7 +32,7 @@ from legaudit.operators.changes import (
 )
 from legaudit.schema import TABLES
 from legaudit.session import ensure_checkpoint_dir
-from legaudit.sources.report_io import output_path, read_table, write_table
+from legaudit.sources.report_io import output_path, publish, published, read_table, write_table
 from legaudit.sources.tables import load_tables, table_path
 
 STREAM_LEGS_COLUMNS = [
@@ -116,16 +116,17 @@ def stream_leg_changes_merge(spark: SparkSession, location: str,
     Each run merges the current legs extract with all changes folded so far and saves the
     result in a folder of its own, which is read only once it is complete. A folder left
     half written by a stopped run is never read, and readers of an earlier run's table are not
-    disturbed.
+    disturbed. :func:`legaudit.sources.report_io.published` names the latest complete table.
     """
     ensure_checkpoint_dir(spark)
     root = output_path(spark, "legs_stream_merge", output, location)
     run_change_fold(spark, read_stream(spark, location, "leg_changes", files_per_batch), root)
     summary = folded_summary(spark, root)
     legs = load_tables(spark, location).legs
-    path = f"{root}/legs/run={uuid.uuid4().hex}"
-    write_table(legs if summary is None else apply_summary(legs, summary), path)
-    saved = read_table(spark, path, TABLES["legs"])
+    folder = f"legs/run={uuid.uuid4().hex}"
+    write_table(legs if summary is None else apply_summary(legs, summary), f"{root}/{folder}")
+    publish(spark, root, folder)
+    saved = read_table(spark, published(spark, root), TABLES["legs"])
     return saved.select(*STREAM_LEGS_COLUMNS)
 
 
