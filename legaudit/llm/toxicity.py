@@ -6,13 +6,14 @@ beginnings that together occur in nearly all toxic texts and hardly in ordinary
 ones, followed by the ordinary dictionary, so that it compresses ordinary wording
 equally well. A window is one word, repeated until it is long enough to compress;
 the bytes that the toxic dictionary saves on it are the window's evidence. A text's
-evidence is that of its three best windows, and calibration on held-back labelled texts turns it
-into the share of toxic texts among those with as much evidence.
+evidence is that of the three best windows that stand near each other, so that a long text does
+not gather it by chance, and calibration on held-back labelled texts turns it into the share of
+toxic texts among those with as much evidence.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import nlargest
@@ -33,6 +34,8 @@ WINDOW = 24
 #: Most bytes that count for one window, and how many of a text's best windows count.
 MOST_SAVED, BEST = 12, 3
 MOST_EVIDENCE = MOST_SAVED * BEST
+#: Words of a stretch; windows count together if they stand in one stretch or in two adjoining ones.
+STRETCH = 120
 
 
 @dataclass(frozen=True)
@@ -44,8 +47,8 @@ class Model:
     scores: tuple[float, ...]
 
 
-def _words(text: str | None) -> set[bytes]:
-    return set(bare_words((text or "").encode()))
+def _words(text: str | None) -> list[bytes]:
+    return bare_words((text or "").encode())
 
 
 class Windows(dict):
@@ -65,8 +68,13 @@ class Windows(dict):
         self[word] = saved = min(max(saved, 0), MOST_SAVED)
         return saved
 
-    def evidence(self, words: set[bytes]) -> int:
-        return sum(nlargest(BEST, map(self.__getitem__, words)))
+    def evidence(self, words: list[bytes]) -> int:
+        stretches = defaultdict(set)
+        for place, word in enumerate(words):
+            if self[word]:
+                stretches[place // STRETCH].add(word)
+        return max((sum(nlargest(BEST, map(self.__getitem__, here | stretches.get(number + 1, set()))))
+                    for number, here in stretches.items()), default=0)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -128,12 +136,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         ids = known.where(F.col("label") == label).select("id", F.xxhash64("id").alias("draw"))
         drawn = ids.join(texts.select("id"), "id").distinct().orderBy("draw", "id").limit(most)
         rows = texts.join(F.broadcast(drawn), "id").orderBy("draw", "text").limit(most)
-        words[label] = [{shared.setdefault(w, w) for w in _words(r["text"])}
+        words[label] = [[shared.setdefault(w, w) for w in _words(r["text"])]
                         for r in rows.select("text").toLocalIterator()]
     if min(map(len, words.values())) < 2:
         return Model(b"", b"", (0.0,) * (MOST_EVIDENCE + 1))
-    telling = _telling(words[1][::2], words[0][::2])
-    pieces = [b" " + b" ".join(sorted(w)) for w in words[0][::2]]
+    taught = {label: [set(w) for w in words[label][::2]] for label in (0, 1)}
+    telling = _telling(taught[1], taught[0])
+    pieces = [b" " + b" ".join(sorted(w)) for w in taught[0]]
     pieces = [p[at:at + 200] for p in pieces for at in range(0, len(p), 200)]
     try:
         ordinary = zstandard.train_dictionary(ORDINARY_DICTIONARY, pieces).as_bytes()

@@ -220,3 +220,19 @@ def test_every_key_in_a_word_without_blanks_is_a_candidate(frame):
     text = f'see {{"session_identifier":"v1","token":"{one}","private_access_key":"{two}"}} end'
     rows = secrets.candidates(frame([(1, text)])).select("found", "word_no", F.col("near")[0]).collect()
     assert {tuple(r) for r in rows} == {(one, 1, '"token"'), (two, 1, 'private_access_key"')}
+
+
+def test_clean_texts_stay_clean_when_joined(frame):
+    # Made-up words stand for what marks toxic texts.
+    marks = ["grumbold", "snarvik", "blortish", "vexnard"]
+    clean = [prose(seed, 150) for seed in range(300)]
+    # Every twentieth clean text has one of the words, alone.
+    clean = [f"{t} {marks[i % 4]}" if i % 20 == 0 else t for i, t in enumerate(clean)]
+    toxic = [f"{prose(1000 + i, 60)} {' '.join(marks)} {prose(2000 + i, 60)}" for i in range(100)]
+    docs = frame(list(enumerate(clean + toxic)))
+    labels = docs.selectExpr("doc_id", "cast(doc_id >= 300 as int) as toxic")
+    model = toxicity.fit(docs, labels)
+    long = frame([(1, " ".join(clean)), (2, " ".join(clean[:150] + toxic[:1] + clean[150:])), (3, None), (4, "")])
+    scores = {r["doc_id"]: r["score"] for r in
+              long.select("doc_id", toxicity.score(F.col("text"), model).alias("score")).collect()}
+    assert scores[2] >= 0.5 and max(scores[1], scores[3], scores[4]) < 0.5
