@@ -1,87 +1,35 @@
-"""Approximate summaries that bound their own error.
-
-``frequent_items`` finds heavy hitters with mergeable Misra-Gries summaries:
-each partition keeps at most ``k`` counters, the summaries are added up by
-key, and every estimate falls short of the true count by at most
-``N / (k + 1)``, where ``N`` is the number of items. No exact count of every
-key is ever built, and a summary's size does not grow with the data, so the
-same code serves a stream of micro-batches.
-"""
+"""Approximate summaries that bound their own error."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def misra_gries(keys: Sequence[str], k: int):
-    """A per-partition Misra-Gries summariser for ``mapInPandas``.
-
-    The returned function counts each Arrow batch at once, merges it into the
-    running summary and cuts that back to ``k`` counters (subtracting the
-    (k+1)-th largest count), then emits at most ``k`` keys with under-counted
-    estimates plus one row with NULL keys carrying the partition's item count.
-    It is built as a closure so that it travels to the workers by value.
-    """
-    keys = list(keys)
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = None
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            if batch.empty:
-                continue
-            counts = batch.groupby(keys, dropna=False).size()
-            summary = counts if summary is None else summary.add(counts, fill_value=0)
-            summary = summary.astype("int64")
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        if summary is not None and len(summary):
-            out = summary.rename("est").reset_index()
-        else:
-            out = pd.DataFrame({**{c: pd.Series(dtype="object") for c in keys},
-                                "est": pd.Series(dtype="int64")})
-        out["items"] = 0
-        total = pd.DataFrame({**{c: [None] for c in keys}, "est": [0], "items": [seen]})
-        yield pd.concat([out, total], ignore_index=True).astype(
-            {"est": "int64", "items": "int64"})
-
-    return summarise
 
 
 def frequent_items(df: DataFrame, keys: Sequence[str], support: float,
                    error: float) -> DataFrame:
     """Keys occurring in more than ``support * N`` rows, with estimated counts.
 
-    Guarantees: every key above ``support * N`` is returned; no key below
-    ``(support - error) * N`` is; each ``est`` is within ``error * N``
-    of the true count (under, never over). Rows with a NULL key are counted
-    in ``N`` but never reported.
+    Spark's sketch of frequent items keeps a number of counters that depends on ``error`` only,
+    so no exact count of every key is built. Every key above ``support * N`` is returned; no
+    key below ``(support - error) * N`` is; each ``est`` is within ``error * N`` of the true
+    count (over, never under). Rows with a NULL key are counted in ``N`` but never reported.
     """
-    k = math.ceil(1.0 / error)
-    fields = [df.schema[c] for c in keys]
-    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in fields]
-                          + [T.StructField("est", T.LongType()),
-                             T.StructField("items", T.LongType())])
-    sketches = df.select(*keys).mapInPandas(misra_gries(keys, k), schema)
     keyed = F.lit(True)
-    for c in keys:
-        keyed = keyed & F.col(c).isNotNull()
-    merged = (sketches.where(keyed).groupBy(*keys)
-              .agg(F.sum("est").alias("est")))
-    # One row: the total number of items, so the threshold can follow it.
-    total = sketches.agg(F.sum("items").alias("_n"))
-    threshold = (F.lit(support) - F.lit(1.0) / F.lit(k + 1)) * F.col("_n")
-    return (attach_scalar(merged, total)
-            .where(F.col("est") > threshold).drop("_n"))
+    for key in keys:
+        keyed = keyed & F.col(key).isNotNull()
+    most = math.ceil(1 / (support - error))  # no more keys can be as frequent
+    rows = df.select(F.when(keyed, F.to_json(F.struct(*keys))).alias("item"))
+    # The sketch is off by at most 3.5 / (its counters) of the rows.
+    sketch = F.expr(f"approx_top_k(item, {most}, {max(most, math.ceil(3.5 / error))})")
+    found = (rows.agg(sketch.alias("top"), F.count(F.lit(1)).alias("rows"))
+             .select("rows", F.explode("top").alias("top")).select("rows", "top.*"))
+    return (found.where(F.col("item").isNotNull() & (F.col("count") > support * F.col("rows")))
+            .select(F.from_json("item", df.select(*keys).schema).alias("key"), F.col("count").alias("est"))
+            .select("key.*", "est"))
 
 
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:

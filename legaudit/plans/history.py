@@ -112,7 +112,7 @@ def approx_frequent_gap_pairs(spark: SparkSession, location: str,
                               support: float = 0.01, error: float = 0.0025) -> DataFrame:
     """City pairs holding more than 1% of all gaps, from bounded-size sketches.
 
-    Estimates are at most ``error * N`` under the truth; with the defaults
+    Estimates are at most ``error * N`` over the truth; with the defaults
     every pair above N/100 is listed and none below N/200.
     """
     gaps = _pair_keys(weekly_gaps(load_tables(spark, location)).where(F.col("is_gap")))

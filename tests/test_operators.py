@@ -107,7 +107,7 @@ def test_frequent_items_bounds(spark):
         if count < n / 200:
             assert key not in found
     for key, est in found.items():
-        assert exact[key] - n / 200 <= est <= exact[key]
+        assert abs(exact[key] - est) <= 0.0025 * n
 
 
 def _dijkstra(edges, source):
