@@ -101,7 +101,8 @@ def _descend(leaves: DataFrame, levels: list[DataFrame], groups: DataFrame) -> D
             before = F.col("parent_run").substr(F.lit(1), F.col("slot") * _DIGEST)
             after = F.col("parent_run").substr((F.col("slot") + 1) * _DIGEST + 1, F.lit(FANOUT * _DIGEST))
             step = F.array(F.struct(before.alias("before"), after.alias("after"))).cast(_STEPS)
-            below = level.withColumns({"parent": F.expr(f"place div {FANOUT}"), "slot": (F.col("place") % FANOUT).cast("int")})
+            below = level.withColumns({
+                "parent": F.expr(f"place div {FANOUT}"), "slot": (F.col("place") % FANOUT).cast("int")})
             out = out.unionByName(below.join(parents, ["tree", "parent"]).withColumn(
                 "steps", F.concat(step, "steps")).drop("parent", "slot", "parent_run"))
         parents = out

@@ -51,12 +51,15 @@ def candidates(docs: DataFrame, text_col: str = "text", path_col: str = "source"
 
 
 def fit(findings: DataFrame, text_col: str = "text", path_col: str = "source",
-        label_col: str = "secret", trees: int = 40) -> PipelineModel:
+        label_col: str = "secret", trees: int = 40) -> PipelineModel | None:
     """A forest trained on texts whose candidates are all secrets (1) or all not (0).
 
-    Rows with a null label are not used. ``findings`` is a bounded set of reviewed cases.
+    Rows with a null label are not used. ``findings`` is a bounded set of reviewed cases;
+    without any candidate among them there is no forest.
     """
     cases = candidates(findings.where(F.col(label_col).isNotNull()), text_col, path_col)
+    if cases.isEmpty():
+        return None
     return Pipeline(stages=[
         HashingTF(numFeatures=256, binary=True, inputCol="near", outputCol="near_words"),
         HashingTF(numFeatures=32, binary=True, inputCol="path_words", outputCol="path_kinds"),
@@ -67,15 +70,19 @@ def fit(findings: DataFrame, text_col: str = "text", path_col: str = "source",
     ]).fit(cases)
 
 
-def scan(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id", text_col: str = "text",
+def scan(docs: DataFrame, model: PipelineModel | None, id_col: str = "doc_id", text_col: str = "text",
          path_col: str = "source", threshold: float = 0.5) -> DataFrame:
     """Every secret in ``docs``: the id, ``word_no``, ``found`` and its ``chance``.
 
     Null and empty texts have none. Rows with a null id are reported under a null id, and
-    repeated rows each report their own findings.
+    repeated rows each report their own findings. Without a model every candidate is reported,
+    with a null chance.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(path_col).alias("path"))
-    judged = model.transform(candidates(rows, "text", "path"))
+    found = candidates(rows, "text", "path")
+    if model is None:
+        return found.select(F.col("id").alias(id_col), "word_no", "found", F.lit(None).cast("double").alias("chance"))
+    judged = model.transform(found)
     chance: Column = vector_to_array("chances")[1]
     return (judged.select(F.col("id").alias(id_col), "word_no", "found", chance.alias("chance"))
             .where(F.col("chance") >= threshold))

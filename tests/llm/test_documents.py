@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import random
 
 import pytest
@@ -215,6 +214,14 @@ def test_secrets_are_told_from_look_alikes(frame):
     assert secrets.scan(frame(ODD), model).count() == 0
 
 
+def test_secrets_without_labelled_cases(frame):
+    nothing = frame([]).withColumn("secret", F.lit(1))
+    model = secrets.fit(nothing)
+    key = hashlib.sha1(b"made up").hexdigest()
+    assert secrets.scan(frame([]), model).count() == 0
+    assert [(r["found"], r["chance"]) for r in secrets.scan(frame([(1, f"token = {key}")]), model).collect()] == [(key, None)]
+
+
 def test_every_key_in_a_word_without_blanks_is_a_candidate(frame):
     one, two = (hashlib.sha1(text).hexdigest() for text in (b"one", b"two"))  # made-up credentials
     text = f'see {{"session_identifier":"v1","token":"{one}","private_access_key":"{two}"}} end'
