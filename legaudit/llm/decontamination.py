@@ -128,9 +128,9 @@ def _latent_space(passages: DataFrame, items: np.ndarray, idf: np.ndarray) -> np
     sketch = (passages.select(F.pmod(draw, F.lit(SKETCH)).cast("int").alias("row"),
                               F.when(F.getbit(draw, F.lit(40)) == 1, 1).otherwise(-1).alias("sign"),
                               F.explode("terms").alias("term"))
-              .groupBy("row", "term").agg(F.sum("sign").alias("value")).toPandas())
+              .groupBy("row", "term").agg(F.sum("sign").alias("value")).toArrow())
     rows = np.zeros((SKETCH, len(idf)))
-    rows[sketch["row"], sketch["term"]] = sketch["value"]
+    rows[sketch["row"].to_numpy(), sketch["term"].to_numpy()] = sketch["value"].to_numpy()
     rows *= idf
     # The items' own rows weigh as much as any, so that a rarely copied item keeps its place.
     weight = max(1.0, np.linalg.norm(rows, axis=1).max())
