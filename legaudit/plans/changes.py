@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from legaudit.functions.expressions import reporting_week
 from legaudit.operators.changes import (
@@ -30,7 +31,6 @@ from legaudit.plans.weekly import (
     summary_report,
 )
 from legaudit.schema import FREIGHT_ORDERS, TABLES
-from legaudit.session import ensure_checkpoint_dir
 from legaudit.sources.report_io import output_path, read_table, write_table
 from legaudit.sources.tables import FleetTables, load_tables
 
@@ -104,36 +104,49 @@ def merged_tables(tables: FleetTables, week: tuple[dt.date, dt.date] | None = No
     return tables.replace(legs=untouched.unionByName(changed))
 
 
-def merge_leg_changes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Upsert the change feed into legs and save the current legs table."""
+def merge_leg_changes(spark: SparkSession, location: str, output: str | None = None,
+                      checked: str | None = None) -> DataFrame:
+    """Upsert the change feed into legs and save the current legs table.
+
+    With ``checked``, the folder that :func:`validate_leg_changes` saved, the changes it
+    found valid are merged instead of the raw feed.
+    """
     tables = load_tables(spark, location)
+    changes = valid_rows(spark, checked, TABLES["leg_changes"]) if checked else tables.leg_changes
     path = output_path(spark, "legs_merged", output, location)
-    write_table(merge_changes(tables.legs, tables.leg_changes), path)
+    write_table(merge_changes(tables.legs, changes), path)
     return read_table(spark, path, TABLES["legs"])
 
 
+def _save_checked(checked: DataFrame, path: str) -> DataFrame:
+    """Save checked rows in one pass, rejected ones apart from valid ones; return the rejected."""
+    rows = checked.withColumn("rejected", F.col("reason").isNotNull())
+    write_table(rows, path, part_by="rejected")
+    return read_table(checked.sparkSession, path, rows.schema).where("rejected")
+
+
+def valid_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows, of the given ``schema``, that a validation saved at ``path`` as valid."""
+    saved = T.StructType([*schema, T.StructField("rejected", T.BooleanType())])
+    return read_table(spark, path, saved).where("not rejected").drop("rejected")
+
+
 def validate_leg_changes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Set aside change rows that cannot be applied; save valid and rejected rows."""
+    """Set aside change rows that cannot be applied; save valid and rejected rows.
+
+    :func:`merge_leg_changes` can read the valid ones from the same folder.
+    """
     tables = load_tables(spark, location)
-    ensure_checkpoint_dir(spark)
-    checked = quarantine_changes(tables.leg_changes, tables.legs).checkpoint()
-    root = output_path(spark, "leg_changes_checked", output, location)
-    write_table(checked.where(F.col("reason").isNull()).drop("reason"), f"{root}/valid")
-    write_table(checked.where(F.col("reason").isNotNull())
-                .select("change_id", "leg_id", "reason"), f"{root}/quarantine")
-    return read_table(spark, f"{root}/quarantine")
+    path = output_path(spark, "leg_changes_checked", output, location)
+    rejected = _save_checked(quarantine_changes(tables.leg_changes, tables.legs), path)
+    return rejected.select("change_id", "leg_id", "reason")
 
 
 def validate_legs(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Quarantine legs that break basic consistency; save clean and rejected legs."""
     tables = load_tables(spark, location)
-    ensure_checkpoint_dir(spark)
-    checked = check_legs(tables.legs, tables.cities).checkpoint()
-    root = output_path(spark, "legs_checked", output, location)
-    write_table(checked.where(F.col("reason").isNull()).drop("reason"), f"{root}/clean")
-    write_table(checked.where(F.col("reason").isNotNull()).select("leg_id", "reason"),
-                f"{root}/quarantine")
-    return read_table(spark, f"{root}/quarantine")
+    path = output_path(spark, "legs_checked", output, location)
+    return _save_checked(check_legs(tables.legs, tables.cities), path).select("leg_id", "reason")
 
 
 def derive_leg_changes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

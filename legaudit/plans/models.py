@@ -22,6 +22,7 @@ from legaudit.functions.expressions import match_key, week_start_of
 from legaudit.operators.enrich import city_labels, join_city, join_tractor_branch
 from legaudit.operators.sketches import attach_scalar
 from legaudit.plans.weekly import DEFAULT_AS_OF, annotate, annotate_week, summary_rows
+from legaudit.session import ensure_checkpoint_dir
 from legaudit.sources.tables import FleetTables, load_tables
 
 #: Mean Earth radius in miles, for great-circle distances.
@@ -130,6 +131,9 @@ def gap_risk_model(tables: FleetTables, train_until: dt.date):
     labelled = (weeks.where((F.col("week_start") < F.lit(train_until))
                             & F.col("next_leg_id").isNotNull())
                 .withColumn("label", F.col("is_gap").cast("double")))
+    # The rates and every pass of the fit read these rows; the audit runs once.
+    ensure_checkpoint_dir(labelled.sparkSession)
+    labelled = labelled.select("driver_id", "end_city", "end_ts", "start_ts", "leg_miles", "label").checkpoint()
     drivers = _rates(labelled, F.coalesce(F.col("driver_id"), F.lit("")), "driver_rate")
     places = _rates(labelled, F.coalesce(match_key("end_city"), F.lit("")), "place_rate")
     fleet = labelled.agg(F.avg("label").alias("_fleet"))

@@ -149,6 +149,18 @@ def annotate(
                      split or "day", carry)
 
 
+def saved_period(tables: FleetTables, week: tuple[dt.date, dt.date]) -> FleetTables:
+    """The tables with the legs of ``week`` and these legs' orders, each read once and saved.
+
+    Whatever is computed from them agrees, also if the sources change meanwhile.
+    """
+    ensure_checkpoint_dir(tables.legs.sparkSession)
+    legs = filter_period(tables.legs, *week).checkpoint()
+    ids = legs.select(F.col("order_id").alias("order_number")).distinct()
+    orders = dedup_orders(tables.freight_orders.join(ids, "order_number", "left_semi")).checkpoint()
+    return tables.replace(legs=legs, freight_orders=orders)
+
+
 def actionable(missing_order: str = "missing_order") -> Column:
     """A gap whose next order is known and not 0: the only kind the summary lists."""
     c = F.col(missing_order)

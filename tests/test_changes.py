@@ -7,10 +7,11 @@ import shutil
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from legaudit.operators.changes import OPS, merge_changes
-from legaudit.plans.changes import merge_leg_changes, validate_leg_changes
-from legaudit.schema import CHANGE_COLUMNS, LEGS
+from legaudit.plans.changes import merge_leg_changes, valid_rows, validate_leg_changes
+from legaudit.schema import CHANGE_COLUMNS, LEGS, TABLES
 from legaudit.sources.tables import read_table
 from legaudit.streaming.changes import stream_leg_changes_merge, STREAM_LEGS_COLUMNS
 
@@ -76,9 +77,27 @@ def test_quarantine_reasons(spark, odd, tmp_path):
     rejected = validate_leg_changes(spark, odd, output=str(tmp_path / "checked"))
     reasons = {r["reason"] for r in rejected.collect()}
     assert reasons <= {"bad_op", "end_before_start", "unknown_leg"}
-    valid = spark.read.parquet(str(tmp_path / "checked" / "valid"))
+    valid = valid_rows(spark, str(tmp_path / "checked"), TABLES["leg_changes"])
     changes = read_table(spark, odd, "leg_changes").dropDuplicates(["change_id"])
     assert valid.count() + rejected.count() == changes.count()
+    assert not {r["change_id"] for r in valid.collect()} & {r["change_id"] for r in rejected.collect()}
+
+
+def test_only_valid_changes_are_merged(spark, sf001, tmp_path):
+    # Made up for the test: a feed with one change that ends before it starts.
+    source, checked = tmp_path / "source", str(tmp_path / "checked")
+    shutil.copytree(sf001, source, ignore=shutil.ignore_patterns("leg_changes*"))
+    feed = (read_table(spark, sf001, "leg_changes").where("op = 'U' and end_ts >= start_ts")
+            .join(read_table(spark, sf001, "legs").select("leg_id"), "leg_id", "left_semi")
+            .select(*[f.name for f in TABLES["leg_changes"]]).orderBy("change_id").limit(50))
+    bad = feed.orderBy("change_id").limit(1).withColumn("end_ts", F.expr("start_ts - interval 1 day"))
+    good = feed.join(bad.select("change_id"), "change_id", "left_anti").select(feed.columns)
+    good.unionByName(bad).write.parquet(str(source / "leg_changes.parquet"))
+    rejected = validate_leg_changes(spark, str(source), output=checked).collect()
+    assert [r["reason"] for r in rejected] == ["end_before_start"]
+    merged = merge_leg_changes(spark, str(source), output=str(tmp_path / "merged"), checked=checked)
+    expected = merge_changes(read_table(spark, sf001, "legs"), good)
+    assert sorted(merged.collect(), key=repr) == sorted(expected.collect(), key=repr)
 
 
 def test_stream_merge_resumes_and_matches_batch(spark, sf001, tmp_path):

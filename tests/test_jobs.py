@@ -46,6 +46,15 @@ def test_daily_run_writes_what_the_reports_return(spark, sf001, tmp_path):
     assert sorted(saved.collect()) == sorted(weekly.weekly_gap_summary(spark, sf001).collect())
 
 
+def test_reports_of_a_saved_period_read_legs_and_orders_no_more(spark, sf001):
+    week = (dt.date(2025, 2, 16), dt.date(2025, 2, 22))
+    tables = load_tables(spark, sf001)
+    saved = weekly.saved_period(tables, week)
+    rows = weekly.annotate(saved, week)
+    assert not [f for f in rows.inputFiles() if "legs" in f or "freight_orders" in f]
+    assert sorted(rows.collect(), key=repr) == sorted(weekly.annotate(tables, week).collect(), key=repr)
+
+
 def test_backfill_resumes_without_redoing_weeks(spark, sf001, tmp_path):
     out = str(tmp_path / "backfill")
     first = sorted(jobs.backfill_weekly_reports(spark, sf001, output=out).collect())
