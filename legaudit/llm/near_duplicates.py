@@ -12,6 +12,9 @@ against the most similar leader (the smallest or largest id) of its buckets,
 which joins the members of a group of near copies into one component. Only
 documents that stay outside their bucket's component are then compared with
 the bucket's other components, so that no link between components is lost.
+These comparisons read small sketches only: beside the MinHash bits, a bitmap
+of the set whose differing bits never outnumber the shingles that two sets do
+not share. Pairs that differ in more than a link allows need no texts.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ BANDS, ROWS = 24, 4
 #: pairs estimated this much below the threshold are not confirmed.
 MARGIN = 0.25
 _PAIR_BITS = 0x5555555555555555
+#: Longs in the bitmap of a set.
+MAP_LONGS = 16
 
 
 def _saved(df: DataFrame) -> DataFrame:
@@ -41,12 +46,23 @@ def _saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def odd_bits(values: np.ndarray) -> np.ndarray:
+    """A bitmap with the bits set that an odd number of ``values`` fall on.
+
+    The bits in which two bitmaps differ are those of the values that only one set has,
+    so there are never more of them than of such values.
+    """
+    places = (values >> np.uint64(32)) % np.uint64(64 * MAP_LONGS)
+    odd = np.bincount(places.astype(np.int64), minlength=64 * MAP_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketches(width: int):
-    """Task function: shingle count, set key, band keys and packed bits of each text."""
+    """Task function: shingle count, set key, band keys, packed bits and bitmap of each text."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, minhash = WordHashes(), MinHash(BANDS, ROWS)
         for batch in batches:
-            counts, sets, bands, bits = [], [], [], []
+            counts, sets, bands, bits, maps = [], [], [], [], []
             for text in batch.column("text").cast(pa.large_binary()):
                 values = np.unique(shingles(hashes.of(words_of(text.as_py())), width))
                 counts.append(len(values))
@@ -55,12 +71,13 @@ def _sketches(width: int):
                     sets.append(xxhash.xxh3_128_digest(values.tobytes()))
                     bands.append(minhash.band_keys(minima))
                     bits.append(low_bits(minima))
+                    maps.append(odd_bits(values))
                 else:
-                    sets.append(None), bands.append(None), bits.append(None)
+                    sets.append(None), bands.append(None), bits.append(None), maps.append(None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(counts, pa.int64()), pa.array(sets, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "set_key", "bands", "bits"])
+                 *(pa.array(longs, pa.list_(pa.int64())) for longs in (bands, bits, maps))],
+                ["id", "n_shingles", "set_key", "bands", "bits", "odd"])
     return sketch
 
 
@@ -85,7 +102,7 @@ def _confirm(width: int, threshold_percent: int):
     return confirm
 
 
-def estimated_similarity(bits: Column, other: Column) -> Column:
+def estimated_similarity(bits: Column | list[Column], other: Column | list[Column]) -> Column:
     """Share of equal minima from their low bits, corrected for chance agreement."""
     longs = BANDS * ROWS // 32
     differ = sum((F.bit_count(_any_bit(bits[k].bitwiseXOR(other[k]))) for k in range(longs)),
@@ -94,6 +111,25 @@ def estimated_similarity(bits: Column, other: Column) -> Column:
     return (equal - 0.25) / 0.75
 
 
+def sketch_columns() -> list[Column]:
+    """Shingle count, packed bits and bitmap as plain longs, which compare fastest."""
+    longs = [F.col("n_shingles"), *(F.col("bits")[k] for k in range(BANDS * ROWS // 32)),
+             *(F.col("odd")[k] for k in range(MAP_LONGS))]
+    return [long.alias(f"sketch{k}") for k, long in enumerate(longs)]
+
+
+def may_link(u: list[Column], v: list[Column], threshold_percent: int) -> Column:
+    """Whether two sketches allow a link; only the estimate can err, by ``MARGIN``.
+
+    Linked sets of together ``s`` shingles differ in at most ``s * (100 - t) / (100 + t)``.
+    """
+    differ = sum((F.bit_count(a.bitwiseXOR(b)) for a, b in zip(u[-MAP_LONGS:], v[-MAP_LONGS:])), F.lit(0))
+    allowed = (u[0] + v[0]) * (100 - threshold_percent)
+    return ((F.abs(u[0] - v[0]) * (100 + threshold_percent) <= allowed)
+            & (differ * (100 + threshold_percent) <= allowed)
+            & (estimated_similarity(u[1:], v[1:]) >= threshold_percent / 100 - MARGIN))
+
+
 def _any_bit(x: Column) -> Column:
     return x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(_PAIR_BITS))
 
@@ -103,7 +139,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     wanted = pairs.select(F.col("u").alias("id")).union(pairs.select("v")).distinct()
     texts = _saved(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]))
     kind = pairs.schema["u"].dataType.simpleString()
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     both = (pairs.join(texts.select(F.col("id").alias("u"), F.col("text").alias("text_u")), "u")
+            .repartition(parts, "v")
             .join(texts.select(F.col("id").alias("v"), F.col("text").alias("text_v")), "v"))
     return _saved(both.select("u", "v", "text_u", "text_v")
                   .mapInArrow(_confirm(width, percent), f"u {kind}, v {kind}"))
@@ -125,8 +163,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kind = rows.schema["id"].dataType.simpleString()
     sketches = _saved(rows.mapInArrow(
         _sketches(width), f"id {kind}, n_shingles bigint, set_key binary, "
-                          "bands array<bigint>, bits array<bigint>"))
-    least = F.min(F.struct("id", "bands", "bits")).alias("_least")
+                          "bands array<bigint>, bits array<bigint>, odd array<bigint>"))
+    least = F.min(F.struct("id", "bands", "bits", "odd", "n_shingles")).alias("_least")
     sets = _saved(sketches.where("id is not null and set_key is not null")
                   .groupBy("set_key").agg(least).select("set_key", "_least.*"))
     links = _links(sets, rows.where("id is not null"), width, threshold_percent)
@@ -165,11 +203,18 @@ def _links(sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataF
     mixed = (grouped.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b"))
              .where("a < b").select("band"))
     main = (grouped.where("id = lo").groupBy("band").agg(F.min("component").alias("main")))
-    mixed = _saved(grouped.join(mixed.join(main, "band"), "band")
-                   .select("band", "id", "component", "main"))
-    outside = mixed.where("component != main").select("band", F.col("id").alias("u"),
-                                                      F.col("component").alias("of_u"))
-    across = (outside.join(mixed.select("band", F.col("id").alias("v"), "component"), "band")
-              .where("of_u != component").select(F.least("u", "v").alias("u"),
-                                                 F.greatest("u", "v").alias("v")))
-    return links.union(_confirmed(_saved(estimated(across).select("u", "v")), texts, width, percent))
+    mixed = grouped.join(mixed.join(main, "band"), "band").select("band", "id", "component", "main")
+    sketches = sets.groupBy("id").agg(F.min(F.struct("n_shingles", "bits", "odd")).alias("sketch"))
+    sketches = sketches.select("id", "sketch.*").select("id", *sketch_columns())
+    mixed = _saved(mixed.join(sketches, "id"))
+    # Few bytes mean many comparisons here, so small partitions must not be joined into one.
+    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    longs = [c for c in mixed.columns if c.startswith("sketch")]
+    outside = (mixed.where("component != main").withColumnsRenamed({"id": "u", "component": "of_u"})
+               .drop("main").repartition(parts, "band"))
+    inside = mixed.drop("main").withColumnsRenamed(
+        {"id": "v", "component": "of_v", "band": "same_band"} | {c: f"{c}_v" for c in longs})
+    alike = may_link([F.col(c) for c in longs], [F.col(f"{c}_v") for c in longs], percent)
+    across = outside.join(inside, (F.col("band") == F.col("same_band")) & (F.col("of_u") != F.col("of_v")) & alike)
+    across = across.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+    return links.union(_confirmed(_saved(across), texts, width, percent))

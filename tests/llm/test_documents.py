@@ -77,6 +77,35 @@ def test_estimated_similarity_follows_the_true_one(spark):
     assert -near_duplicates.MARGIN < low and high < near_duplicates.MARGIN and abs(mean) < 0.03
 
 
+def test_sketches_allow_every_link_and_few_pairs_below_it(spark):
+    import numpy as np
+
+    from legaudit.llm.text import MinHash, low_bits
+    draw, minhash, pairs = np.random.default_rng(5), MinHash(24, 4), []
+
+    def sketch(values):
+        return len(values), low_bits(minhash.minima(values)).tolist(), near_duplicates.odd_bits(values).tolist()
+
+    for size in (1, 5, 60, 900, 9000):
+        for share in (0.6, 0.8, 0.81, 1.0):
+            for _ in range(10):
+                union = draw.integers(0, 2**63, size, np.uint64)
+                common = int(np.ceil(size * share))
+                cut = common + int(draw.integers(0, size - common + 1))
+                a, b = union[:cut], np.concatenate([union[:common], union[cut:]])
+                pairs.append((sketch(a), sketch(b), size, common))
+    kind = "struct<n_shingles bigint, bits array<bigint>, odd array<bigint>>"
+    rows = spark.createDataFrame(pairs, f"u {kind}, v {kind}, size int, common int")
+    for side in "uv":
+        rows = rows.select("*", f"{side}.*").select(
+            *rows.columns, F.array(*near_duplicates.sketch_columns()).alias(f"longs_{side}"))
+    u, v = ([F.col(f"longs_{side}")[k] for k in range(4 + near_duplicates.MAP_LONGS)] for side in "uv")
+    rows = rows.select("size", "common", near_duplicates.may_link(u, v, 80).alias("passes")).toPandas()
+    linked = 100 * rows["common"] >= 80 * rows["size"]
+    assert rows["passes"][linked].all()
+    assert not rows["passes"][~linked & rows["size"].between(60, 900)].any()
+
+
 def test_lines_that_repeat_are_dropped_in_every_document(frame):
     rows = ODD + [(i, f"line {i}\n  Shared LINE\t\n\nlast {i}\n" + "\n".join(prose(i * 99 + k, 3) for k in range(i * 9)))
                   for i in range(15)]
