@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from legaudit.functions.expressions import week_start_of
 from legaudit.operators.changes import merge_changes
 from legaudit.plans.jobs import SUMMARY_SCHEMA, WEEKLY_SCHEMA, weekly_summaries
+from legaudit.plans.weekly import AUDITED_COLUMNS
 from legaudit.schema import SUMMARY_COLUMNS
 from legaudit.session import ensure_checkpoint_dir
 from legaudit.sources.report_io import output_path, read_table, write_table
@@ -49,7 +50,7 @@ def refresh_weeks(tables: FleetTables, root: str) -> DataFrame:
     """
     spark = tables.legs.sparkSession
     ensure_checkpoint_dir(spark)
-    merged = merge_changes(tables.legs, tables.leg_changes).checkpoint()
+    merged = merge_changes(tables.legs, tables.leg_changes).select(*AUDITED_COLUMNS).checkpoint()
     moved = tables.leg_changes.select("leg_id").distinct()
     touched = _weeks(tables.legs.join(moved, "leg_id", "left_semi")).unionByName(
         _weeks(merged.join(moved, "leg_id", "left_semi"))).distinct()

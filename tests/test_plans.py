@@ -11,6 +11,7 @@ import pytest
 from legaudit.functions.expressions import reporting_week
 from legaudit.plans import history, weekly
 from legaudit.plans.changes import merged_tables
+from legaudit.schema import SUMMARY_COLUMNS
 from legaudit.sources.tables import load_tables
 
 
@@ -88,3 +89,20 @@ def test_legs_without_an_order_are_split_among_tasks(spark, tmp_path):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_numbering_saves_only_what_the_summary_needs(spark, sf001, monkeypatch):
+    """Whatever is numbered is saved, so columns without use would be shuffled and written too."""
+    from legaudit.plans import jobs
+
+    seen = []
+    for module in (weekly, jobs):
+        number = module.number_rows
+        monkeypatch.setattr(module, "number_rows", lambda df, *args: seen.append(df.columns) or number(df, *args))
+    tables = load_tables(spark, sf001)
+    first, _ = reporting_week(weekly.DEFAULT_AS_OF)
+    jobs.weekly_summaries(tables, [first])
+    weekly.weekly_gap_summary(spark, sf001)
+    assert len(seen) == 2
+    for columns in seen:
+        assert set(columns) <= {*SUMMARY_COLUMNS, "week_start", "start_ts"}
