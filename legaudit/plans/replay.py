@@ -2,8 +2,8 @@
 
 Merging the change feed anew for every past run would repeat most of the work. Here each leg
 has a short history instead: its stored row, then one version for each change, valid until the
-next one. A version is looked up and labelled once, then dealt to the runs that saw it, at most
-seven, and all runs are audited together.
+next one. A version is looked up, labelled and shuffled once, then repeated for the runs that saw
+it, at most seven, and all runs are audited together.
 """
 
 from __future__ import annotations
@@ -43,12 +43,12 @@ def leg_versions(legs: DataFrame, changes: DataFrame) -> DataFrame:
 def gaps_by_run(tables: FleetTables) -> DataFrame:
     """The actionable gaps of every past run: ``run_date``, ``week_start``, ``leg_id``, ``next_leg_id``."""
     versions = in_scope(tables, leg_versions(tables.legs, tables.leg_changes),
-                        settled_orders(tables.freight_orders))
+                        settled_orders(tables.freight_orders, []), order_columns=[])
     first = F.greatest(F.date_add("week_start", FIRST_RUN), F.date_add(F.to_date("start_ts"), 1), "first_day")
     last = F.least(F.date_add("week_start", LAST_RUN), "last_day")
     seen = (versions.withColumns({"_first": first, "_last": last}).where(F.col("_first") <= F.col("_last"))
-            .withColumn("run_date", F.explode(F.sequence("_first", "_last"))))
-    return (mark_gaps(seen, ["driver_id", "run_date"]).where(actionable())
+            .withColumn("run_date", F.sequence("_first", "_last")).drop("_first", "_last", "last_day", "first_day"))
+    return (mark_gaps(seen, ["driver_id", "week_start"], each="run_date").where(actionable())
             .select("run_date", "week_start", "leg_id", "next_leg_id"))
 
 

@@ -53,6 +53,19 @@ def test_next_in_sequence_matches_brute_force(spark, bucketed):
     assert got == want
 
 
+@pytest.mark.parametrize("bucketed", ["none", "day", "range"])
+def test_rows_of_several_sequences_pair_in_each(spark, bucketed):
+    rows = _sequence_rows(7)
+    runs = {leg: [run for run in range(4) if (leg + run) % 3] for leg, *_ in rows}
+    df = spark.createDataFrame([(*r, runs[r[0]]) for r in rows],
+                               "leg long, key string, ts timestamp_ntz, val int, run array<int>")
+    bucket = {"none": None, "day": day_bucket("ts"), "range": "range"}[bucketed]
+    got = next_in_sequence(df.repartition(5), ["key"], ["ts", "leg"], {"next_leg": "leg"}, bucket, each="run")
+    want = {(leg, run): nxt and nxt[1] for run in range(4)
+            for leg, nxt in _brute_next([r for r in rows if run in runs[r[0]]]).items()}
+    assert {(r["leg"], r["run"]): r["next_leg"] for r in got.collect()} == want
+
+
 @pytest.mark.parametrize("bucketed", ["none", "day", "range"])
 def test_prefix_aggregates_match_brute_force(spark, bucketed):
     rows = _sequence_rows(13)

@@ -106,3 +106,12 @@ def test_numbering_saves_only_what_the_summary_needs(spark, sf001, monkeypatch):
     assert len(seen) == 2
     for columns in seen:
         assert set(columns) <= {*SUMMARY_COLUMNS, "week_start", "start_ts"}
+
+
+def test_replayed_legs_are_shuffled_before_they_are_repeated(spark, sf001):
+    """A leg takes part in up to seven runs; only its one row may travel with all its columns."""
+    from legaudit.plans.replay import gaps_by_run
+
+    plan = gaps_by_run(load_tables(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    repeated = plan.index("explode(run_date")
+    assert "RepartitionByExpression" in plan[repeated:] and "RepartitionByExpression" not in plan[:repeated]
