@@ -1,25 +1,30 @@
 """Loads that would have saved drivers empty miles.
 
-A load can only save miles if its origin lies nearer to the gap's start than the gap is long.
-So loads are listed by day and by cells of a grid, in several sizes; a gap looks into the few
-cells around its start in the size that suits its length.
+A load leaves a driver the empty miles to its origin and from its destination. Loads are listed by
+day and by the cells of a grid in which they begin and end, and each gap looks into the few cells
+around its own two ends: first for loads that leave few empty miles, then, if there is none, for
+loads that leave up to twice as many, and so on. The more loads there are, the sooner a gap has
+its best one, so a gap meets about as many loads in a large fleet as in a small one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legaudit.functions.expressions import is_completed
 from legaudit.operators.enrich import dedup_orders
 from legaudit.plans.weekly import actionable, annotate
+from legaudit.session import ensure_checkpoint_dir
 from legaudit.sources.tables import FleetTables, load_tables
 
 #: Radius of the earth in miles.
 RADIUS = 3959.0
 
-#: Cells are 2 ** level miles high; the largest level covers half the globe.
-LEVELS = (6, 14)
+#: Cells are 2 ** level miles high; a search reaches a quarter as far, the last one around the globe.
+LEVELS = (6, 16)
 
 #: Miles to save at least.
 LEAST_SAVED = 1.0
@@ -56,41 +61,64 @@ def hauled_loads(tables: FleetTables) -> DataFrame:
                        tables.cities, "dest_city_id", "dest")
 
 
+def _cells_around(df: DataFrame, place: str, reach: float, level: int, names: tuple[str, str]) -> DataFrame:
+    """A row for every cell that the circle of ``reach`` miles around ``place`` may touch."""
+    turn = reach / RADIUS
+    lat, lon = F.col(f"{place}.latitude"), F.col(f"{place}.longitude")
+    # The circle's span of latitudes, and of longitudes at its widest.
+    beside_pole = F.abs(F.radians(lat)) + turn >= 1.57
+    wide = F.when(beside_pole, 360.0).otherwise(
+        F.degrees(F.asin(F.least(F.sin(F.lit(turn)) / F.cos(F.radians(lat)), F.lit(1.0)))))
+    around = F.abs(lon) + wide > 180  # crosses the date line: look all around
+    west, east = (F.when(around, edge).otherwise(lon + sign * wide) for edge, sign in ((-180.0, -1), (180.0, 1)))
+    y, x = names
+    tall = F.degrees(F.lit(turn))
+    return (df.withColumn(y, F.explode(F.sequence(_cell(lat - tall, F.lit(level)), _cell(lat + tall, F.lit(level)))))
+            .withColumn(x, F.explode(F.sequence(_cell(west, F.lit(level)), _cell(east, F.lit(level))))))
+
+
+def _loads_within(gaps: DataFrame, loads: DataFrame, reach: float, level: int) -> DataFrame:
+    """The best load of each gap among those that leave at most ``reach`` empty miles."""
+    days = F.sequence(F.to_date("free_from"), F.to_date("free_to"))
+    probes = _cells_around(gaps.withColumn("day", F.explode(days)), "a", reach, level, ("from_y", "from_x"))
+    probes = _cells_around(probes, "b", reach, level, ("to_y", "to_x"))
+    cells = {f"{side}_{axis}": _cell(F.col(f"{place}.{degrees}"), F.lit(level))
+             for side, place in (("from", "origin"), ("to", "dest"))
+             for axis, degrees in (("y", "latitude"), ("x", "longitude"))}
+    # One short key for day and cells: should two share it, what fits is still checked below.
+    key = F.xxhash64("day", *cells).alias("key")
+    probes = probes.select("leg_id", "driver_id", "free_from", "free_to", "a", "b", "empty_before", key)
+    listed = loads.withColumns({"day": F.to_date("load_start"), **cells}).select(*loads.columns, key)
+    fits = ((F.col("load_start") >= F.col("free_from")) & (F.col("load_end") <= F.col("free_to"))
+            & ~F.array_contains("drivers", F.col("driver_id")))
+    after = great_circle("a", "origin") + great_circle("dest", "b")
+    found = (probes.join(listed, "key").where(fits).withColumn("empty_after", after)
+             .where((F.col("empty_after") <= reach) & (F.col("empty_before") - F.col("empty_after") >= LEAST_SAVED)))
+    return found.groupBy("leg_id").agg(F.min(F.struct("empty_after", "order_number")).alias("best"))
+
+
 def best_loads(tables: FleetTables) -> DataFrame:
     """For each actionable gap of every week, the load that would have saved the most empty miles."""
+    ensure_checkpoint_dir(tables.legs.sparkSession)
     gaps = annotate(tables, carry={"next_ts": "start_ts", "next_city_id": "start_city_id"}).where(actionable())
     gaps = gaps.select("leg_id", "driver_id", F.col("end_ts").alias("free_from"), F.col("next_ts").alias("free_to"),
                        "end_city_id", "next_city_id").where(F.col("free_from") <= F.col("free_to"))
     gaps = _join_place(_join_place(gaps, tables.cities, "end_city_id", "a"), tables.cities, "next_city_id", "b")
     gaps = gaps.withColumn("empty_before", great_circle("a", "b")).where(F.col("empty_before") > LEAST_SAVED)
-
-    # The circle around the gap's start: its span of latitudes, and of longitudes at its widest.
-    reach = F.col("empty_before") / RADIUS
-    lat, lon = F.col("a.latitude"), F.col("a.longitude")
-    beside_pole = F.abs(F.radians(lat)) + reach >= 1.57
-    wide = F.when(beside_pole, 360.0).otherwise(F.degrees(F.asin(F.least(F.sin(reach) / F.cos(F.radians(lat)), F.lit(1.0)))))
-    gaps = gaps.withColumns({
-        "level": F.greatest(F.lit(LEVELS[0]), F.ceil(F.log2("empty_before")).cast("int")),
-        "tall": F.degrees(reach), "wide": wide})
-    around = F.abs(lon) + F.col("wide") > 180  # crosses the date line: look all around
-    west, east = (F.when(around, edge).otherwise(lon + sign * F.col("wide")) for edge, sign in ((-180.0, -1), (180.0, 1)))
-    day = F.to_date
-    gaps = (gaps.withColumn("day", F.explode(F.sequence(day("free_from"), day("free_to"))))
-            .withColumn("y", F.explode(F.sequence(_cell(lat - F.col("tall"), F.col("level")),
-                                                  _cell(lat + F.col("tall"), F.col("level")))))
-            .withColumn("x", F.explode(F.sequence(_cell(west, F.col("level")), _cell(east, F.col("level"))))))
-
-    loads = hauled_loads(tables).withColumn("level", F.explode(F.sequence(*map(F.lit, LEVELS)))).withColumns({
-        "day": day("load_start"), "y": _cell(F.col("origin.latitude"), F.col("level")),
-        "x": _cell(F.col("origin.longitude"), F.col("level"))})
-    after = great_circle("a", "origin") + great_circle("dest", "b")
-    fits = ((F.col("load_start") >= F.col("free_from")) & (F.col("load_end") <= F.col("free_to"))
-            & ~F.array_contains("drivers", F.col("driver_id")))
-    found = (gaps.join(loads, ["level", "day", "y", "x"]).where(fits).withColumn("empty_after", after)
-             .where(F.col("empty_before") - F.col("empty_after") >= LEAST_SAVED))
-    best = found.groupBy("leg_id").agg(F.first("empty_before").alias("empty_before"),
-                                       F.min(F.struct("empty_after", "order_number")).alias("best"))
-    return best.select("leg_id", "best.order_number", "empty_before", "best.empty_after")
+    left = gaps.drop("end_city_id", "next_city_id").checkpoint()
+    loads = hauled_loads(tables).drop("origin_city_id", "dest_city_id").checkpoint()
+
+    found = []
+    for level in range(LEVELS[0], LEVELS[1] + 1):
+        reach = 2.0 ** (level - 2)
+        searched = left.join(_loads_within(left, loads, reach, level), "leg_id", "left").checkpoint()
+        found.append(searched.where("best is not null").select(
+            "leg_id", "best.order_number", "empty_before", "best.empty_after"))
+        # A gap no longer than the reach has no better load farther away.
+        left = searched.where(F.col("best").isNull() & (F.col("empty_before") > reach)).drop("best")
+        if left.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, found)
 
 
 def empty_trip_loads(spark: SparkSession, location: str) -> DataFrame:

@@ -91,6 +91,21 @@ def test_best_loads_match_a_search_of_all_loads(spark, sf01):
     assert expected and got == expected
 
 
+def test_only_gaps_without_a_near_load_are_searched_farther(spark, sf01, monkeypatch):
+    searched, within = {}, loads._loads_within
+
+    def search(gaps, hauled, reach, level):
+        searched[reach] = {r["leg_id"] for r in gaps.select("leg_id").collect()}
+        return within(gaps, hauled, reach, level)
+
+    monkeypatch.setattr(loads, "_loads_within", search)
+    best = {r["leg_id"]: r["empty_after"] for r in loads.best_loads(load_tables(spark, sf01)).collect()}
+    reaches = sorted(searched)
+    assert len(reaches) > 3 and min(best.values()) <= reaches[1]
+    for nearer, reach in zip(reaches, reaches[1:]):
+        assert all(best.get(leg, math.inf) > nearer for leg in searched[reach])
+
+
 def test_derived_changes_turn_the_old_extract_into_the_new(spark, odd):
     tables = load_tables(spark, odd)
     later = merge_changes(tables.legs, tables.leg_changes)
