@@ -79,19 +79,35 @@ def examples(turns: DataFrame) -> DataFrame:
         (place + F.col("reply_end")).alias("reply_end"), (place + F.char_length("piece")).alias("end"))
 
 
-def example_texts(turns: DataFrame) -> DataFrame:
+def example_texts(turns: DataFrame, rest: bool = False) -> DataFrame:
     """The :func:`examples` written out: ``context``, ``reply`` and the closing ``end`` of each.
 
+    Only ``reply`` is trainable. ``known`` counts the characters at the beginning of an example that
+    the conversation's example before it ends with. With ``rest``, a conversation that does not
+    end with a reply has one more row: all its text as context, and a null reply.
+
     Grows with the square of a conversation's replies, and holds one conversation in a task:
     for conversations of ordinary length.
     """
-    before = Window.partitionBy("conv_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    context = F.array_join(F.collect_list("piece").over(before), "")
+    order = Window.partitionBy("conv_id").orderBy("start")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    replied = F.col("reply_start").isNotNull()
+    length = F.char_length("piece")
+    written = turns.withColumns({
+        "context": F.array_join(F.collect_list("piece").over(before), ""),
+        "known": F.coalesce(F.max(F.when(replied, F.col("start") + length)).over(before), F.lit(0)),
+        "last": F.lead("start").over(order).isNull()})
     size = F.col("reply_end") - F.col("reply_start")
-    return turns.withColumn("context", context).where(F.col("reply_start").isNotNull()).select(
+    return written.where(replied | (F.lit(rest) & F.col("last"))).select(
         "conv_id", "turn",
-        F.concat("context", F.substring("piece", F.lit(1), F.col("reply_start"))).alias("context"),
-        F.substring("piece", F.col("reply_start") + 1, size).alias("reply"), F.lit(CLOSE).alias("end"))
+        F.concat("context", F.substring("piece", F.lit(1), F.coalesce("reply_start", length))).alias("context"),
+        F.substring("piece", F.col("reply_start") + 1, size).alias("reply"),
+        F.when(replied, CLOSE).otherwise("").alias("end"), "known")
+
+
+def split_turns(text: Column | str) -> Column:
+    """The pieces of a formatted text, one for each turn."""
+    return F.filter(F.split(_column(text), r"(?<=<\|im_end\|>\n)"), lambda piece: piece != "")
 
 
 def read_turns(turns: DataFrame) -> DataFrame:

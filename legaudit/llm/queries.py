@@ -125,15 +125,23 @@ def _digest_conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """What the formatted conversations hold, read back: turns, trainable text and size of each.
+    """What the written examples of conversations hold, read back: turns, trainable text and size.
 
     ``turns_sha256`` digests role, line break, text and line break of every turn in order,
-    ``loss_sha256`` all trainable text.
+    ``loss_sha256`` all trainable text. ``formatted_chars`` counts all examples of a conversation,
+    each with its context. Turns that an earlier example has too are read from that one.
     """
-    turns = chat.read_turns(chat.formatted_turns(conversations))
-    reply = chat.unescape(F.substring("piece", F.col("reply_start") + 1, F.col("reply_end") - F.col("reply_start")))
-    ordered = (turns.withColumns({"reply": reply, "size": F.char_length("piece").cast("long")})
-               .repartition("conv_id").sortWithinPartitions("conv_id", "start")
+    written = chat.example_texts(chat.formatted_turns(conversations), rest=True)
+    text = F.concat("context", F.coalesce("reply", F.lit("")), "end")
+    written = written.withColumn("example", text).withColumns({
+        "size": F.char_length("example").cast("long"),
+        "pieces": chat.split_turns(F.substring("example", F.col("known").cast("int") + 1, F.char_length("example")))})
+    last = F.col("place") == F.size("pieces") - 1
+    turns = written.select("conv_id", "known", "reply", "size", "pieces", F.posexplode("pieces").alias("place", "piece"))
+    turns = chat.read_turns(turns.select(
+        "conv_id", "known", "place", "piece", F.when(last, chat.unescape("reply")).alias("reply"),
+        F.when(last, F.col("size")).otherwise(0).alias("size")))
+    ordered = (turns.repartition("conv_id").sortWithinPartitions("conv_id", "known", "place")
                .select("conv_id", "role", "text", "reply", "size"))
     return ordered.mapInArrow(_digest_conversations, "conv_id long, n_turns long, turns_sha256 string, "
                               "loss_chars long, loss_sha256 string, formatted_chars long")

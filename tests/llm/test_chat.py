@@ -59,6 +59,19 @@ def test_digests_of_turns_and_replies(spark, replies):
         (7, len(rows), sha256(every.encode()).hexdigest(), len(said), sha256(said.encode()).hexdigest())]
 
 
+def test_every_example_is_written_with_its_whole_context(spark):
+    df = spark.createDataFrame(TURNS, SCHEMA)
+    turns = chat.formatted_turns(df)
+    sizes = {}
+    for r in chat.example_texts(turns, rest=True).collect():
+        sizes[r["conv_id"]] = sizes.get(r["conv_id"], 0) + len(r["context"] + (r["reply"] or "") + r["end"])
+    got = {r["conv_id"]: r for r in queries.conversation_digests(df).collect()}
+    assert {k: r["formatted_chars"] for k, r in got.items()} == sizes
+    assert {k: r["n_turns"] for k, r in got.items()} == {1: 5, 2: 3, 3: 1, None: 1}
+    whole = sum(len(r["piece"]) for r in turns.where("conv_id = 1").collect())
+    assert sizes[1] > whole
+
+
 def test_no_conversations(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert queries.conversation_digests(empty).count() == 0
