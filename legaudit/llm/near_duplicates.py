@@ -7,14 +7,16 @@ packed into a few longs, estimate a candidate pair's similarity by counting
 equal bit pairs and correcting for chance agreement. Pairs that may reach the
 threshold are confirmed on the full shingle sets.
 
-No group is compared pairwise as a whole. Each document is first confirmed
-against the most similar leader (the smallest or largest id) of its buckets,
-which joins the members of a group of near copies into one component. Only
-documents that stay outside their bucket's component are then compared with
-the bucket's other components, so that no link between components is lost.
-These comparisons read small sketches only: beside the MinHash bits, a bitmap
-of the set whose differing bits never outnumber the shingles that two sets do
-not share. Pairs that differ in more than a link allows need no texts.
+No group is compared pairwise as a whole. A bucket is led by the document that
+shares buckets with the most others. In a group of near copies that is one in
+its middle, and mostly the same one in all of the group's buckets, so that each
+document meets few leaders. Confirming it against the most similar one joins
+the group into one component. Only documents that stay outside their bucket's
+component are then compared with the bucket's other components, so that no link
+between components is lost. Candidates are compared by small sketches first:
+beside the MinHash bits, a bitmap of the set whose differing bits never outnumber
+the shingles that two sets do not share. Pairs that differ in more than a link
+allows need no texts.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ MARGIN = 0.25
 _PAIR_BITS = 0x5555555555555555
 #: Longs in the bitmap of a set.
 MAP_LONGS = 16
+#: Pairs of one document that a task confirms; documents in more go to several tasks.
+SHARE = 250
 
 
 def _saved(df: DataFrame) -> DataFrame:
@@ -140,9 +144,15 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     texts = _saved(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]))
     kind = pairs.schema["u"].dataType.simpleString()
     parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    both = (pairs.join(texts.select(F.col("id").alias("u"), F.col("text").alias("text_u")), "u")
-            .repartition(parts, "v")
-            .join(texts.select(F.col("id").alias("v"), F.col("text").alias("text_v")), "v"))
+    shares = pairs.groupBy("v").agg(F.ceil(F.count("*") / SHARE).cast("int").alias("shares"))
+    shares = F.broadcast(shares.where("shares > 1"))
+    n_shares = F.coalesce("shares", F.lit(1))
+    text_v = (texts.select(F.col("id").alias("v"), F.col("text").alias("text_v")).join(shares, "v", "left")
+              .select("v", "text_v", F.explode(F.sequence(F.lit(1), n_shares)).alias("share")))
+    both = (pairs.join(shares, "v", "left")
+            .select("u", "v", (F.pmod(F.hash("u"), n_shares) + 1).alias("share"))
+            .join(texts.select(F.col("id").alias("u"), F.col("text").alias("text_u")), "u")
+            .repartition(parts, "v", "share").join(text_v, ["v", "share"]))
     return _saved(both.select("u", "v", "text_u", "text_v")
                   .mapInArrow(_confirm(width, percent), f"u {kind}, v {kind}"))
 
@@ -179,42 +189,48 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _links(sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links that connect the same documents as all links between ``sets`` would."""
-    least = percent / 100 - MARGIN
-    banded = sets.select("id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
-    members = _saved(banded.join(buckets.where("lo < hi"), "band"))
-    bits = sets.groupBy("id").agg(F.min("bits").alias("bits"))
-    bits_u = bits.select(F.col("id").alias("u"), F.col("bits").alias("bits_u"))
-    bits_v = bits.select(F.col("id").alias("v"), F.col("bits").alias("bits_v"))
-
-    def estimated(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.distinct().join(bits_u, "u").join(bits_v, "v")
-        likeness = estimated_similarity(F.col("bits_u"), F.col("bits_v"))
-        return pairs.select("u", "v", likeness.alias("likeness")).where(F.col("likeness") >= least)
-
-    led = (members.select(F.col("id").alias("u"), F.explode(F.array("lo", "hi")).alias("v"))
-           .where("u != v"))
-    best = (estimated(led).groupBy("u").agg(F.max(F.struct("likeness", "v")).alias("best"))
-            .select("u", F.col("best.v").alias("v")))
-    links = _confirmed(_saved(best), texts, width, percent)
-
-    groups = _saved(connected_components(members.select(F.col("id").alias("node")), links))
-    grouped = members.join(groups.withColumnRenamed("node", "id"), "id")
-    mixed = (grouped.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-             .where("a < b").select("band"))
-    main = (grouped.where("id = lo").groupBy("band").agg(F.min("component").alias("main")))
-    mixed = grouped.join(mixed.join(main, "band"), "band").select("band", "id", "component", "main")
     sketches = sets.groupBy("id").agg(F.min(F.struct("n_shingles", "bits", "odd")).alias("sketch"))
     sketches = sketches.select("id", "sketch.*").select("id", *sketch_columns())
+    longs = sketches.columns[1:]
+    of_u, of_v = ({c: f"{c}_{side}" for c in longs} for side in "uv")
+    u, v = ([F.col(name) for name in names.values()] for names in (of_u, of_v))
+    alike = may_link(u, v, percent)
+
+    members = _saved(_led(sets.select("id", F.explode("bands").alias("band"))))
+    led = members.where("id != leader").select(F.col("id").alias("u"), F.col("leader").alias("v")).distinct()
+    led = (led.join(sketches.withColumnsRenamed(of_u | {"id": "u"}), "u")
+           .join(sketches.withColumnsRenamed(of_v | {"id": "v"}), "v").where(alike))
+    best = led.groupBy("u").agg(F.max(F.struct(estimated_similarity(u[1:], v[1:]), "v"))["v"].alias("v"))
+    links = _confirmed(_saved(best), texts, width, percent)
+
+    # Links lead to ever larger crowds. A chain that is cut short costs comparisons, not links.
+    for _ in range(2):
+        links = links.join(links.select(F.col("u").alias("v"), F.col("v").alias("next")), "v", "left")
+        links = links.select("u", F.coalesce("next", "v").alias("v"))
+    links = _saved(links)
+    grouped = members.join(links.select(F.col("u").alias("id"), "v"), "id", "left")
+    grouped = _saved(grouped.select("band", "id", "leader", F.coalesce("v", "id").alias("component")))
+    mixed = grouped.groupBy("band").agg(
+        F.min("component").alias("a"), F.max("component").alias("b"),
+        F.min(F.when(F.col("id") == F.col("leader"), F.col("component"))).alias("main"))
+    mixed = grouped.drop("leader").join(mixed.where("a < b").select("band", "main"), "band")
     mixed = _saved(mixed.join(sketches, "id"))
     # Few bytes mean many comparisons here, so small partitions must not be joined into one.
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    longs = [c for c in mixed.columns if c.startswith("sketch")]
-    outside = (mixed.where("component != main").withColumnsRenamed({"id": "u", "component": "of_u"})
-               .drop("main").repartition(parts, "band"))
+    outside = (mixed.where("component != main").drop("main").repartition(parts, "band")
+               .withColumnsRenamed(of_u | {"id": "u", "component": "component_u"}))
     inside = mixed.drop("main").withColumnsRenamed(
-        {"id": "v", "component": "of_v", "band": "same_band"} | {c: f"{c}_v" for c in longs})
-    alike = may_link([F.col(c) for c in longs], [F.col(f"{c}_v") for c in longs], percent)
-    across = outside.join(inside, (F.col("band") == F.col("same_band")) & (F.col("of_u") != F.col("of_v")) & alike)
+        of_v | {"id": "v", "component": "component_v", "band": "same_band"})
+    across = outside.join(inside, (F.col("band") == F.col("same_band"))
+                          & (F.col("component_u") != F.col("component_v")) & alike)
     across = across.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     return links.union(_confirmed(_saved(across), texts, width, percent))
+
+
+def _led(banded: DataFrame) -> DataFrame:
+    """``band``, ``id`` and ``leader`` of all members of buckets with two or more."""
+    sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = _saved(banded.join(sizes, "band"))
+    crowds = members.groupBy("id").agg(F.sum("size").alias("crowd"))
+    leaders = members.join(crowds, "id").groupBy("band").agg(F.max(F.struct("crowd", "id"))["id"].alias("leader"))
+    return members.join(leaders, "band").select("band", "id", "leader")

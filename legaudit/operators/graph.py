@@ -46,22 +46,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(hub).distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node either has one edge to a smaller node or only edges from larger ones."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("down")).union(edges.select("v", F.lit(0)))
+    ends = ends.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("degree"))
+    return ends.where("down > 0 and degree > 1").isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its component's smallest node) for every node.
 
     ``nodes`` has a column ``node``; ``edges`` has ``u`` and ``v`` (direction
     is ignored, self-loops are allowed).
     """
-    current = edges.where(F.col("u") != F.col("v")).select("u", "v").distinct()
+    current = edges.where(F.col("u") != F.col("v")).select(
+        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     current = _cut(current)
-    while True:
-        following = _small_star(_large_star(current))
-        following = _cut(following)
-        changed = (following.exceptAll(current).limit(1).count()
-                   + current.exceptAll(following).limit(1).count())
-        current = following
-        if changed == 0:
-            break
+    while not _all_stars(current):
+        current = _cut(_small_star(_large_star(current)))
     pointers = current.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("_to"))
     out = nodes.select("node").distinct().join(pointers, "node", "left")
     return out.select("node", F.least("node", F.coalesce("_to", "node")).alias("component"))

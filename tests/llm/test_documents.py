@@ -59,6 +59,26 @@ def test_near_duplicates_agree_with_comparing_all_pairs(frame):
     assert found[None]["component_id"] is None and found[None]["kept"]
 
 
+def test_a_large_group_of_near_copies_is_joined_by_few_pairs(frame, monkeypatch):
+    base, draw, compared = prose(5, 120).split(), random.Random(5), []
+    rows = [(0, " ".join(base))]
+    for copy in range(1, 400):
+        edited = base.copy()
+        for place in draw.sample(range(120), 6):
+            edited[place] = f"edit{copy}x{place}"
+        rows.append((copy, " ".join(edited)))
+    confirmed = near_duplicates._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    found = near_duplicates.near_duplicates(frame(rows), width=2).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert sum(compared) < 2 * len(rows)
+
+
 def test_estimated_similarity_follows_the_true_one(spark):
     import numpy as np
 
