@@ -31,6 +31,8 @@ WINDOW = 34
 AROUND = 48
 #: Share of words that must agree between two copies of a passage.
 ALIKE = 0.8
+#: Documents with one value that a task compares; more common values go to several tasks.
+SHARE = 2000
 
 
 def _saved(df: DataFrame) -> DataFrame:
@@ -127,25 +129,42 @@ def _other_runs(words: np.ndarray, same: np.ndarray, back: np.ndarray, runs: np.
     return rows, starts - same.shape[1] // 2, hashes.view(np.int64)
 
 
+def _with_first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """The places to compare and, row by row, the first places of their values."""
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        batch = pa.concat_batches([held, batch]) if held else batch
+        key, share, place, first = (batch.column(c).to_numpy(zero_copy_only=False)
+                                    for c in ("key", "share", "place", "first"))
+        opens = np.append(True, (key[1:] != key[:-1]) | (share[1:] != share[:-1]))
+        lead = np.maximum.accumulate(np.where(opens, np.arange(len(batch)), 0))
+        held = batch.slice(lead[-1], 1)
+        rest = np.flatnonzero(first[lead] & (~first | (place > place[lead])))
+        yield batch.take(pa.array(rest)), batch.take(pa.array(lead[rest]))
+
+
 def _confirm(min_words: int, side: int):
     """Task function: spans of both documents where a passage of ``min_words`` agrees.
 
+    Rows come sorted, each value's first place before the others that are compared with it.
     Runs that differ from the first place follow with their hash as key and a null ``kept``.
     Places in the first document itself have only these.
     """
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["id", "key", "place", "start", "stop", "kept"]
-        for batch in batches:
-            one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16)
-                          .reshape(-1, 2 * side) for c in ("around", "first_around"))
+        for batch, leads in _with_first_places(batches):
+            one, other = (np.frombuffer(b"".join(rows.column("around").to_pylist()), np.uint16)
+                          .reshape(-1, 2 * side) for rows in (batch, leads))
             same = (one == other) & (one != 0)
             left, right = _reach(same[:, :side][:, ::-1]), _reach(same[:, side:])
             apart = ~batch.column("first").to_numpy(zero_copy_only=False)
             long = pa.array(np.flatnonzero(apart & (left + right >= min_words)))
             left, right = left[long.to_numpy()], right[long.to_numpy()]
-            for row, place, kept in (("id", "place", False), ("first_id", "first_place", True)):
-                at = batch.column(place).take(long).to_numpy()
-                spans = pa.table([batch.column(row).take(long), batch.column("key").take(long),
+            for rows, kept in ((batch, False), (leads, True)):
+                at = rows.column("place").take(long).to_numpy()
+                spans = pa.table([rows.column("id").take(long), batch.column("key").take(long),
                                   pa.array(at), pa.array(at - left), pa.array(at + right)], names[:5])
                 spans = spans.group_by(names[:3]).aggregate([("start", "min"), ("stop", "max")])
                 spans = spans.select(["id", "key", "place", "start_min", "stop_max"]).append_column(
@@ -178,19 +197,23 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "id is not null and text is not null")
     kind = rows.schema["id"].dataType.simpleString()
     values = _saved(rows.mapInArrow(_values, f"id {kind}, key bigint"))
-    shared = values.groupBy("key").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    shared = _saved(shared.where("first_id < last_id").select("key", "first_id"))
+    shared = values.groupBy("key").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"),
+                                       F.ceil(F.count("*") / SHARE).cast("int").alias("shares"))
+    shared = _saved(shared.where("first_id < last_id").drop("last_id"))
     led = F.collect_set(F.when(F.col("id") == F.col("first_id"), F.col("key")))
     wanted = values.join(shared, "key").groupBy("id").agg(F.collect_set("key").alias("keys"), led.alias("led"))
-    around = _saved(rows.join(wanted.hint("shuffle_hash"), "id").select("id", "text", "keys", "led").mapInArrow(
+    around = rows.join(wanted.hint("shuffle_hash"), "id").select("id", "text", "keys", "led").mapInArrow(
         _surroundings(max(min_words, WINDOW), side),
-        f"id {kind}, key bigint, place bigint, around binary, first boolean, back smallint, runs smallint"))
-    firsts = around.where("first").groupBy("key", F.col("id").alias("first_id")).agg(
-        F.min(F.struct("place", "around")).alias("at"))
-    firsts = firsts.select("key", "first_id", F.col("at.place").alias("first_place"),
-                           F.col("at.around").alias("first_around"))
-    others = around.join(firsts, "key").where("not first or place > first_place")
-    spans = _saved(others.mapInArrow(
+        f"id {kind}, key bigint, place bigint, around binary, first boolean, back smallint, runs smallint")
+    # Surroundings are the bulk of the data: they are shuffled once and not saved.
+    common = F.broadcast(shared.where("shares > 1").select("key", "shares"))
+    shares = F.coalesce("shares", F.lit(1))
+    dealt = F.when(F.col("first"), F.sequence(F.lit(1), shares)).otherwise(F.array(F.pmod(F.hash("id"), shares) + 1))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = (around.join(common, "key", "left").withColumn("share", F.explode(dealt)).drop("shares")
+              .repartition(parts, "key", "share")
+              .sortWithinPartitions("key", "share", F.desc("first"), "place", "around"))
+    spans = _saved(places.mapInArrow(
         _confirm(min_words, side), f"id {kind}, key bigint, place bigint, start bigint, stop bigint, kept boolean"))
     runs = spans.where("kept is null").drop("kept")
     copied = runs.groupBy("key").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))

@@ -206,6 +206,23 @@ def test_repeated_passages_are_found_inside_texts(frame):
     assert passages.repeated_passages(frame(rows).limit(0)).count() == 0
 
 
+def test_words_around_common_passages_are_shared_out_and_not_saved(frame, monkeypatch):
+    common = prose(70, 60)
+    rows = ODD + [(i, f"{prose(i, 20 + i)} {common} {prose(100 + i, 30)}") for i in range(12)]
+    found = sorted(map(tuple, passages.repeated_passages(frame(rows)).collect()))
+    assert len({row[0] for row in found}) == 12
+    saved, columns = passages._saved, set()
+
+    def watched(df):
+        columns.update(df.columns)
+        return saved(df)
+
+    monkeypatch.setattr(passages, "_saved", watched)
+    monkeypatch.setattr(passages, "SHARE", 3, raising=False)
+    assert sorted(map(tuple, passages.repeated_passages(frame(rows)).collect())) == found
+    assert "key" in columns and "around" not in columns
+
+
 def test_every_removable_passage_is_kept_in_another_document(frame):
     one, two = prose(80, 60), prose(81, 60)
     rows = [(1, f"{one} {prose(82, 20)}"), (2, f"{prose(83, 20)} {one} {two}"), (3, f"{two} {prose(84, 20)}"),
