@@ -79,6 +79,14 @@ def test_a_large_group_of_near_copies_is_joined_by_few_pairs(frame, monkeypatch)
     assert sum(compared) < 2 * len(rows)
 
 
+def test_one_document_leads_all_buckets_of_a_group(spark):
+    draw = random.Random(6)
+    rows = [(i, band if i == 100 or draw.random() < 0.5 else 1000 * band + i)
+            for i in range(200) for band in range(1, 25)]
+    led = near_duplicates._led(spark.createDataFrame(rows, "id bigint, band bigint"))
+    assert {r["leader"] for r in led.collect()} == {100}
+
+
 def test_estimated_similarity_follows_the_true_one(spark):
     import numpy as np
 
