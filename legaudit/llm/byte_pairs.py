@@ -23,11 +23,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from legaudit.llm.text import slices
+
 #: How the vocabulary splits a text into words.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Runs of text remembered at a time in one task; beyond it the memory starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Bytes of the words whose merges are folded together.
 FOLDED = 60_000
 #: Texts taken together.
@@ -139,8 +141,8 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     """Packed ids of a text; a null text is an empty one and has no ids."""
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(ranks)
-        for texts in _slices(batches):
-            yield pa.array(encoder.encode(texts), pa.binary())
+        for texts in slices(batches, TEXTS):
+            yield pa.array(encoder.encode(texts.to_pylist()), pa.binary())
 
     return _column(encoded, text)
 
@@ -149,9 +151,9 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The UTF-8 bytes that packed ids stand for; null ids stand for none."""
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = {rank: token for token, rank in ranks.items()}
-        for packed in _slices(batches):
+        for packed in slices(batches, TEXTS):
             yield pa.array([b"".join(map(pieces.__getitem__, np.frombuffer(p or b"", "<u4").tolist()))
-                            for p in packed], pa.binary())
+                            for p in packed.to_pylist()], pa.binary())
 
     return _column(decoded, ids)
 
@@ -161,13 +163,6 @@ def token_count(ids: Column) -> Column:
     return F.floor(F.octet_length(ids) / 4)
 
 
-def _slices(batches: Iterator[pa.Array]) -> Iterator[list]:
-    """A few values at a time, so that no whole batch is held as Python objects."""
-    for batch in batches:
-        for at in range(0, len(batch), TEXTS):
-            yield batch.slice(at, TEXTS).to_pylist()
-
-
 def _column(function, column: Column) -> Column:
     function.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(function, BinaryType())(column)

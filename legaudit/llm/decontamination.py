@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legaudit.llm.text import bare_words
+from legaudit.llm.text import bare_words, slices
 from legaudit.session import ensure_checkpoint_dir
 
 #: Passages start every ``STRIDE`` words and are twice as long, so that any ``STRIDE``
@@ -93,7 +93,7 @@ def _passages(docs: DataFrame, terms: dict[bytes, int]) -> DataFrame:
     kind = docs.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows, starts, numbers, texts = [], [], [], []
             for row, text in enumerate(batch.column("text")):
                 words = bare_words(text.as_py())

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legaudit.llm.text import MinHash, WordHashes, low_bits, shingles, words_of
+from legaudit.llm.text import MinHash, WordHashes, low_bits, shingles, slices, words_of
 from legaudit.operators.graph import connected_components
 from legaudit.session import ensure_checkpoint_dir
 
@@ -65,7 +65,7 @@ def _sketches(width: int):
     """Task function: shingle count, set key, band keys, packed bits and bitmap of each text."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, minhash = WordHashes(), MinHash(BANDS, ROWS)
-        for batch in batches:
+        for batch in slices(batches):
             counts, sets, bands, bits, maps = [], [], [], [], []
             for text in batch.column("text").cast(pa.large_binary()):
                 values = np.unique(shingles(hashes.of(words_of(text.as_py())), width))
@@ -90,7 +90,7 @@ def _confirm(width: int, threshold_percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         leader, theirs = None, None
-        for batch in batches:
+        for batch in slices(batches):
             keep = []
             for text, other in zip(batch.column("text_u").cast(pa.large_binary()),
                                    batch.column("text_v").cast(pa.large_binary())):

@@ -7,9 +7,11 @@ definition of a word throughout this package.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from string import punctuation
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -21,7 +23,7 @@ _BLANKS = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to ``limit`` words at a time."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 100_000):
         super().__init__()
         self.limit = limit
 
@@ -35,6 +37,18 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def slices(batches: Iterator, rows: int = 500) -> Iterator:
+    """A few rows at a time, so that no task holds what it makes of a whole batch.
+
+    Python workers stay while other steps run, so memory that is free after the last
+    batch goes back to the system.
+    """
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+    pa.system_memory_pool().release_unused()
+
+
 def words_of(text: bytes | None) -> list[bytes]:
     """Lower-cased words of a text; none for a null text."""
     return text.lower().split() if text else []

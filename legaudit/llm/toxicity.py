@@ -19,13 +19,13 @@ from dataclasses import dataclass
 from heapq import nlargest
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from legaudit.llm.text import bare_words
+from legaudit.llm.text import bare_words, slices
 
 #: Labelled texts drawn for training, toxic and ordinary, and the longest text drawn.
 TOXIC_SAMPLE, ORDINARY_SAMPLE, LONGEST_SAMPLED = 2_000, 6_000, 50_000
@@ -173,10 +173,10 @@ def score(text: Column, model: Model) -> Column:
     if not model.toxic:
         return F.lit(0.0)
 
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         windows = Windows(model.ordinary, model.toxic)
-        for texts in batches:
-            yield pd.Series([model.scores[windows.evidence(_words(t))] for t in texts], dtype=float)
+        for texts in slices(batches):
+            yield pa.array([model.scores[windows.evidence(_words(t))] for t in texts.to_pylist()], pa.float64())
 
-    scored.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(scored, DoubleType())(text)
+    scored.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(scored, DoubleType())(text)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +136,19 @@ def test_sketches_allow_every_link_and_few_pairs_below_it(spark):
     assert not rows["passes"][~linked & rows["size"].between(60, 900)].any()
 
 
+def test_sketching_many_distinct_words_takes_little_memory():
+    texts = pa.array([" ".join(f"word{row}x{k}" for k in range(100)) for row in range(4_000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(4_000)), texts], ["id", "text"])
+    tracemalloc.start()
+    try:
+        rows = sum(map(len, near_duplicates._sketches(2)(iter([batch]))))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 4_000
+    assert peak < 25e6
+
+
 def test_lines_that_repeat_are_dropped_in_every_document(frame):
     rows = ODD + [(i, f"line {i}\n  Shared LINE\t\n\nlast {i}\n" + "\n".join(prose(i * 99 + k, 3) for k in range(i * 9)))
                   for i in range(15)]
