@@ -87,6 +87,7 @@ def test_only_valid_changes_are_merged(spark, sf001, tmp_path):
     # Made up for the test: a feed with one change that ends before it starts.
     source, checked = tmp_path / "source", str(tmp_path / "checked")
     shutil.copytree(sf001, source, ignore=shutil.ignore_patterns("leg_changes*"))
+    source.chmod(0o755)  # the copy takes over the sample's mode, which may be read-only
     feed = (read_table(spark, sf001, "leg_changes").where("op = 'U' and end_ts >= start_ts")
             .join(read_table(spark, sf001, "legs").select("leg_id"), "leg_id", "left_semi")
             .select(*[f.name for f in TABLES["leg_changes"]]).orderBy("change_id").limit(50))
